@@ -59,12 +59,12 @@ def _clean_sql(c: str) -> str:
     return f"CASE WHEN trim({c}) IN ('', 'NA') THEN NULL ELSE trim({c}) END AS {c}"
 
 
-def _int_sql(c: str) -> str:
+def int_sql(c: str) -> str:
     return f"CASE WHEN regexp_full_match(trim({c}), '[0-9]{{1,18}}') THEN CAST(trim({c}) AS BIGINT) END"
 
 
-def _date_sql(y: str, m: str, d: str) -> str:
-    yi, mi, di = _int_sql(y), _int_sql(m), _int_sql(d)
+def date_sql(y: str, m: str, d: str) -> str:
+    yi, mi, di = int_sql(y), int_sql(m), int_sql(d)
     return (f"CASE WHEN ({yi}) BETWEEN 1 AND 9999 AND ({mi}) BETWEEN 1 AND 12 AND ({di}) BETWEEN 1 AND 31 "
             f"THEN TRY_CAST(printf('%04d-%02d-%02d', {yi}, {mi}, {di}) AS DATE) END")
 
@@ -75,7 +75,7 @@ def _snapshot_order_sql(alias: str = "") -> str:
             f"split_part({s}, '_', 1), {s}")
 
 
-_GRAB_DESC_SQL = ", ".join(f"{_int_sql(c)} DESC NULLS LAST" for c in S.GRAB_PARTS)
+_GRAB_DESC_SQL = ", ".join(f"{int_sql(c)} DESC NULLS LAST" for c in S.GRAB_PARTS)
 
 
 def _dimension_sql(spec: S.DimensionSpec) -> str:
@@ -98,7 +98,7 @@ STAR_SQL = (
     "first_company AS (SELECT snapshot_id, general_id, arg_min_null(companyname, _row) AS companyname "
     "FROM companies WHERE general_id IS NOT NULL GROUP BY ALL),\n"
     "fact_postings AS (SELECT d.snapshot_id, d.general_id, split_part(d.snapshot_id, '_', 1) AS region_code, "
-    f"{_date_sql(*S.GRAB_PARTS)} AS grab_date, {_date_sql(*S.EXPIRE_PARTS)} AS expire_date, "
+    f"{date_sql(*S.GRAB_PARTS)} AS grab_date, {date_sql(*S.EXPIRE_PARTS)} AS expire_date, "
     "idcity, idcontract, ideducational_level, idsector, idexperience, idworking_hours, idsalary, "
     "CASE WHEN regexp_full_match(trim(salaryvalue), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
     "THEN CAST(trim(salaryvalue) AS DOUBLE) END AS salaryvalue, "
@@ -116,3 +116,14 @@ STAR_SQL = (
     f"PARTITION BY idescoskill_level_3 ORDER BY {_snapshot_order_sql()}) AS rn FROM skill_per_snapshot) "
     "WHERE rn = 1)\n"
 )
+
+
+def register_views(spark, star: Star, prefix: str = "") -> dict[str, str]:
+    """Registers every star table as a temporary view for ad-hoc SQL and
+    returns the view names by table name."""
+    names = {}
+    for name, df in star.tables().items():
+        view = f"{prefix}{name}"
+        df.createOrReplaceTempView(view)
+        names[name] = view
+    return names
