@@ -19,7 +19,12 @@ from jobmart.operators import facts as F_
 from jobmart.operators import validate as V
 from jobmart.plans import read as RD
 from jobmart.plans import reports as R
+from jobmart.plans import ingest as I
+from jobmart.plans import manifest as M
+from jobmart.plans import sync as SY
 from jobmart.plans import wide as W
+from jobmart.plans.warehouse import Warehouse
+from jobmart.session import new_work_folder
 from jobmart.plans.star import Star, build_star, date_sql, int_sql, register_views
 from jobmart.sources.deliveries import read_delivery_tables
 
@@ -301,6 +306,89 @@ def star_sql(spark: SparkSession, folder: str) -> DataFrame:
         GROUP BY ds.idmacro_sector""")
 
 
+# --- listings, catalog, ingest and sync --------------------------------------
+
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def _store(spark: SparkSession, folder: str) -> Warehouse:
+    """A new store in the shared work folder whose catalog is the delivered
+    catalog listing, i.e. the snapshots loaded so far."""
+    return Warehouse.create(spark, new_work_folder(spark, "store"),
+                            catalog=_table(spark, folder, "snapshot_catalog"))
+
+
+def parse_snapshot_id(spark: SparkSession, folder: str) -> DataFrame:
+    return M.parse_archive_names(_table(spark, folder, "landing_files"))
+
+
+def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return M.archive_manifest(_table(spark, folder, "landing_files"), "ITQ1")
+
+
+def discover_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return M.discover_snapshots(_table(spark, folder, "landing_files"))
+
+
+def complete_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return M.complete_snapshots(_table(spark, folder, "landing_files"))
+
+
+def pending_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    complete = M.complete_snapshots(_table(spark, folder, "landing_files"), warn=False)
+    return M.pending_snapshots(complete, _table(spark, folder, "snapshot_catalog"))
+
+
+def changed_archives(spark: SparkSession, folder: str) -> DataFrame:
+    return M.changed_archives(_table(spark, folder, "landing_files"),
+                              _table(spark, folder, "staged_files"))
+
+
+def list_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return RD.list_snapshots(_table(spark, folder, "snapshot_catalog"))
+
+
+def resolve_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return RD.resolve_snapshots(_table(spark, folder, "snapshot_catalog"), years=[2025],
+                                months=[2, 9])
+
+
+def record_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows of every delivered postings snapshot, as a load writes them."""
+    d = read_delivery_tables(spark, folder)
+    s = build_star(d)
+    return I.catalog_rows(s.fact_postings, s.fact_skills, d.postings.select("snapshot_id"),
+                          ingested_at=None).drop("load_id")
+
+
+def ingest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads ITR1_2025_10 into a store that holds the catalogued snapshots."""
+    store = _store(spark, folder)
+    return I.ingest_snapshot(store, read_delivery_tables(spark, folder), "ITR1_2025_10")
+
+
+def ingest_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads every delivered snapshot not catalogued yet, in one run."""
+    store = _store(spark, folder)
+    return I.ingest_directory(store, read_delivery_tables(spark, folder))
+
+
+def _sync(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    return SY.sync(store, _table(spark, folder, "landing_files"),
+                   read_delivery_tables(spark, folder),
+                   staged=_table(spark, folder, "staged_files"))
+
+
+def sync_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return _sync(spark, folder)
+
+
+def sync_report(spark: SparkSession, folder: str) -> DataFrame:
+    return SY.with_totals(_sync(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of the jobs above, to be prefixed with
 # jobmart.plans.star.STAR_SQL; tests compare the Spark jobs with it.
