@@ -128,6 +128,8 @@ def _load(store: Warehouse, d: Deliveries, to_load: list[str],
     load_id = uuid.uuid4().hex
     staging = f"{store.root}/_staging/{load_id}"
     try:
+        if d.decoded_on_read:
+            d = d.staged(f"{staging}/decoded")
         # Stage once: both are reread by validation, the writes and the dimensions.
         dedup_latest(d.postings).write.parquet(f"{staging}/deduped")
         fact_skills(d.skills).write.parquet(f"{staging}/fact_skills")
@@ -138,6 +140,10 @@ def _load(store: Warehouse, d: Deliveries, to_load: list[str],
         failures = {r.snapshot_id: r.error
                     for r in snapshot_failures(d.postings, fp, fs)
                     .where(F.col("error").isNotNull()).collect()}
+        if d.errors is not None:
+            for r in d.errors.collect():
+                failures[r.snapshot_id] = "; ".join(
+                    x for x in [failures.get(r.snapshot_id), r.error] if x)
         out = {}
         for sid in to_load:
             if sid in failures:
