@@ -83,6 +83,20 @@ def snapshot_failures(postings: DataFrame, fact_postings: DataFrame,
                        .alias("error"))
 
 
+def snapshot_load_stats(postings: DataFrame, fact_postings: DataFrame,
+                        fact_skills: DataFrame) -> DataFrame:
+    """Per delivered snapshot, in one job: the validation outcome (``error``,
+    null when it may load) and the post-dedup counts its catalog row records
+    (``n_postings``: distinct ads, ``n_skills``: skill facts)."""
+    failures = snapshot_failures(postings, fact_postings, fact_skills)
+    n_post = fact_postings.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("n_postings"))
+    n_skill = fact_skills.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("n_skills"))
+    return (failures.join(n_post, "snapshot_id", "left").join(n_skill, "snapshot_id", "left")
+            .select("snapshot_id", "error",
+                    F.coalesce("n_postings", F.lit(0).cast("long")).alias("n_postings"),
+                    F.coalesce("n_skills", F.lit(0).cast("long")).alias("n_skills")))
+
+
 def check_keys(tables: dict[str, DataFrame], keys: dict[str, list[str]]) -> DataFrame:
     """Per table: rows, rows with a null key column, and rows beyond the
     first per key value."""

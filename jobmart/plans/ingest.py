@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +32,15 @@ from jobmart.functions.snapshots import check_snapshot_id, is_valid_snapshot_id,
 from jobmart.operators.dedup import dedup_latest
 from jobmart.operators.dimensions import build_dimension, dim_esco_skill, upsert_dimension
 from jobmart.operators.facts import attach_company, fact_skills, shape_fact_postings
-from jobmart.operators.validate import snapshot_failures
+from jobmart.operators.validate import snapshot_load_stats
 from jobmart.plans.warehouse import Warehouse
 from jobmart.sources.deliveries import Deliveries
 
 log = logging.getLogger(__name__)
 
+# Concurrent write jobs of one load (two facts, eleven dimensions).
+WRITE_THREADS = 6
+
 
 class SnapshotError(RuntimeError):
     """A snapshot cannot be ingested."""
@@ -88,6 +92,14 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def _run_together(jobs: list) -> None:
+    """Runs independent Spark jobs from a few driver threads and waits for
+    all of them, re-raising the first failure."""
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        for f in [pool.submit(j) for j in jobs]:
+            f.result()
+
+
 def ingest_directory(store: Warehouse, deliveries: Deliveries, snapshots: list[str] | None = None,
                      overwrite: bool = False,
                      engine_version: str = S.ENGINE_VERSION) -> DataFrame:
@@ -131,15 +143,16 @@ def _load(store: Warehouse, d: Deliveries, to_load: list[str],
         if d.decoded_on_read:
             d = d.staged(f"{staging}/decoded")
         # Stage once: both are reread by validation, the writes and the dimensions.
-        dedup_latest(d.postings).write.parquet(f"{staging}/deduped")
-        fact_skills(d.skills).write.parquet(f"{staging}/fact_skills")
+        _run_together([
+            lambda: dedup_latest(d.postings).write.parquet(f"{staging}/deduped"),
+            lambda: fact_skills(d.skills).write.parquet(f"{staging}/fact_skills")])
         deduped = spark.read.parquet(f"{staging}/deduped")
         fs = spark.read.parquet(f"{staging}/fact_skills")
         fp = shape_fact_postings(attach_company(deduped, d.companies))
 
-        failures = {r.snapshot_id: r.error
-                    for r in snapshot_failures(d.postings, fp, fs)
-                    .where(F.col("error").isNotNull()).collect()}
+        stats = {r.snapshot_id: r for r in
+                 snapshot_load_stats(d.postings, deduped.select(*S.KEYS), fs).collect()}
+        failures = {sid: r.error for sid, r in stats.items() if r.error is not None}
         if d.errors is not None:
             for r in d.errors.collect():
                 failures[r.snapshot_id] = "; ".join(
@@ -155,31 +168,33 @@ def _load(store: Warehouse, d: Deliveries, to_load: list[str],
             return out
 
         keep = F.col("snapshot_id").isin(good)
-        store.append_fact("fact_postings", fp.where(keep), load_id)
-        store.append_fact("fact_skills", fs.where(keep), load_id)
-
-        # Dimensions: unseen keys only, first value in load order.
         good_deduped = deduped.where(keep)
-        for spec in S.POSTING_DIMENSIONS:
-            incoming = build_dimension(good_deduped, spec)
-            store.append_dimension(spec.name,
-                                   upsert_dimension(store.dimension(spec.name), incoming, spec.key))
-        skill_dim = dim_esco_skill(d.skills.where(keep))
-        store.append_dimension(S.SKILL_DIMENSION.name,
-                               upsert_dimension(store.dimension(S.SKILL_DIMENSION.name),
-                                                skill_dim, S.SKILL_KEY))
-
-        # Catalog last, with counts read back from what was written.
-        written_fp = store._read("fact_postings").where(F.col("load_id") == load_id)
-        written_fs = store._read("fact_skills").where(F.col("load_id") == load_id)
-        ids = spark.createDataFrame([(s,) for s in good], "snapshot_id string")
-        rows = catalog_rows(written_fp, written_fs, ids,
-                            ingested_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                            load_id=load_id, engine_version=engine_version)
-        collected = rows.collect()
-        store.append_catalog(spark.createDataFrame(collected, rows.schema))
-        for r in collected:
-            out[r.snapshot_id] = (r.snapshot_id, "ingested", None, r.n_postings, r.n_skills)
+
+        def dimension_rows(spec: S.DimensionSpec) -> DataFrame:
+            """Unseen keys only, first value in load order."""
+            incoming = (dim_esco_skill(d.skills.where(keep)) if spec is S.SKILL_DIMENSION
+                        else build_dimension(good_deduped, spec))
+            return upsert_dimension(store.dimension(spec.name), incoming, spec.key)
+
+        writes = [lambda: store.append_fact("fact_postings", fp.where(keep), load_id),
+                  lambda: store.append_fact("fact_skills", fs.where(keep), load_id)]
+        writes += [lambda spec=spec: store.append_dimension(spec.name, dimension_rows(spec))
+                   for spec in S.ALL_DIMENSIONS]
+        # The thirteen writes are independent small jobs; submitting them
+        # together overlaps their fixed costs.  All finish before the catalog.
+        _run_together(writes)
+
+        # Catalog last: one row per loaded snapshot, counts from the staged facts.
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = []
+        for sid in good:
+            region, year, month = sid.split("_")
+            st = stats.get(sid)
+            n_p, n_s = (st.n_postings, st.n_skills) if st is not None else (0, 0)
+            rows.append((sid, region, int(year), int(month), now, n_p, n_s,
+                         f"{sid}_postings.zip", f"{sid}_skills.zip", engine_version, load_id))
+            out[sid] = (sid, "ingested", None, n_p, n_s)
+        store.append_catalog(spark.createDataFrame(rows, Warehouse.stored_schema("dim_snapshot")))
         return out
     finally:
         _remove_own_folder(spark, staging)
