@@ -27,6 +27,12 @@ from jobmart import schema as S
 from jobmart.plans.star import Star
 
 _LOAD = T.StructField("load_id", T.StringType(), True)
+# Separator of the (snapshot_id, load_id) partition key; never part of either.
+_SEP = "/"
+
+
+def _partition_key(snapshot_id: str, load_id: str) -> str:
+    return f"{snapshot_id}{_SEP}{load_id}"
 
 
 def _with_load(schema: T.StructType) -> T.StructType:
@@ -98,28 +104,31 @@ class Warehouse:
                 .where(F.col("_n") == 1).select(*S.CATALOG_COLUMNS, "load_id"))
 
     def current_loads(self) -> list[str]:
-        """Load ids of the current catalog rows: one per stored snapshot."""
-        rows = self.catalog().where(F.col("load_id").isNotNull()).select("load_id").collect()
-        return [r.load_id for r in rows]
+        """Current (snapshot, load) pairs as partition keys, one per stored
+        snapshot.  A run loads many snapshots under one load id, and a later
+        reload of one of them supersedes only that snapshot's partition."""
+        rows = (self.catalog().where(F.col("load_id").isNotNull())
+                .select("snapshot_id", "load_id").collect())
+        return [_partition_key(r.snapshot_id, r.load_id) for r in rows]
+
+    def _current(self, table: str, cols: list[str], loads: list[str]) -> DataFrame:
+        """Rows of the current loads.  The filter reads only the two partition
+        columns, so superseded and unpublished loads are pruned at listing."""
+        key = F.concat_ws(_SEP, F.col("snapshot_id"), F.col("load_id"))
+        return self._read(table).where(key.isin(loads)).select(*cols)
 
     def fact(self, table: str) -> DataFrame:
-        """Current rows of a fact.  ``load_id`` is a partition column, so the
-        filter prunes every superseded or unpublished load at the listing."""
+        """Current rows of a fact."""
         cols = S.FACT_POSTINGS_COLUMNS if table == "fact_postings" else S.FACT_SKILLS_COLUMNS
-        return (self._read(table).where(F.col("load_id").isin(self.current_loads()))
-                .select(*cols))
+        return self._current(table, cols, self.current_loads())
 
     def dimension(self, name: str) -> DataFrame:
         return self._read(name)
 
     def star(self) -> Star:
         loads = self.current_loads()
-
-        def fact(table: str, cols: list[str]) -> DataFrame:
-            return self._read(table).where(F.col("load_id").isin(loads)).select(*cols)
-
-        return Star(fact("fact_postings", S.FACT_POSTINGS_COLUMNS),
-                    fact("fact_skills", S.FACT_SKILLS_COLUMNS),
+        return Star(self._current("fact_postings", S.FACT_POSTINGS_COLUMNS, loads),
+                    self._current("fact_skills", S.FACT_SKILLS_COLUMNS, loads),
                     {d.name: self.dimension(d.name) for d in S.ALL_DIMENSIONS},
                     self.catalog().drop("load_id"))
 

@@ -79,6 +79,19 @@ def test_overwrite_replaces_facts_even_when_empty_and_failed_reload_keeps_old(sp
     assert (star.fact_postings.count(), star.fact_skills.count(), star.catalog.count()) == (2, 0, 1)
 
 
+def test_reloading_one_snapshot_of_a_run_keeps_the_others(spark, tmp_path):
+    store = Warehouse.create(spark, str(tmp_path / "store"))
+    d = three_snapshots(spark)
+    ingest_directory(store, d).collect()
+    no_skills = Deliveries(d.postings, d.companies, d.skills.where(F.col("snapshot_id") != S1))
+    ingest_snapshot(store, no_skills, S1, overwrite=True).collect()
+    star = store.star()
+    per = {r.snapshot_id: r["count"] for r in star.fact_postings.groupBy("snapshot_id").count()
+           .collect()}
+    assert per == {S1: 2, S2: 2}
+    assert {r.snapshot_id for r in star.fact_skills.collect()} == {S2}
+
+
 def test_serial_load_equals_batch(spark, tmp_path):
     d = three_snapshots(spark)
     batch = Warehouse.create(spark, str(tmp_path / "batch"))
