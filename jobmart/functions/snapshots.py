@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from jobmart.functions.columns import as_col
 
 SNAPSHOT_ID_PATTERN = r"^([A-Z0-9]+)_([0-9]{4})_([0-9]{1,2})$"
+# Year and month given to an id outside the grammar, so it sorts last.
+UNPARSED_ORDER = 10**9
 ARCHIVE_NAME_PATTERN = r"^(([A-Z0-9]+)_([0-9]{4})_([0-9]{1,2}))_(postings|postings_raw|skills)\.zip$"
 
 
@@ -57,11 +59,14 @@ def period_columns(snapshot_id: str | Column = "snapshot_id") -> dict[str, Colum
 
 def load_order(snapshot_id: str | Column = "snapshot_id") -> Column:
     """Sort key giving the load order of snapshots: year, month, region code,
-    then the id itself.  Comparable with min/max, so it aggregates partially."""
+    then the id itself; ids outside the grammar come after all others.
+    Comparable with min/max, so it aggregates partially."""
     p = period_columns(snapshot_id)
+    s = as_col(snapshot_id)
+    last = F.lit(UNPARSED_ORDER)
     return F.struct(
-        p["year"].alias("y"), p["month"].alias("m"), p["region_code"].alias("r"),
-        as_col(snapshot_id).alias("s"))
+        F.coalesce(p["year"], last).alias("y"), F.coalesce(p["month"], last).alias("m"),
+        F.coalesce(p["region_code"], s).alias("r"), s.alias("s"))
 
 
 def base_name(path: str | Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobmart import schema as S
 from jobmart.functions.columns import desc_rank, parse_int
-from jobmart.functions.snapshots import load_order, period_columns
+from jobmart.functions.snapshots import load_order
 
 
 def _posting_order() -> Column:
@@ -54,22 +54,15 @@ def dim_esco_skill(skills: DataFrame) -> DataFrame:
     snapshot; later snapshots never replace it.  Rows with a null posting id
     still count.
 
-    The skill rows are wide (long descriptions), so the earliest snapshot is
-    found on narrow columns first: an integer period aggregate, then the
-    region and id among that period's snapshots.  The wide rows are then
-    filtered by a semi join against that per-skill result (bounded by the
-    skill taxonomy, so AQE broadcasts it) before the only wide shuffle, which
-    carries just the earliest snapshot's rows."""
+    The skill rows are wide (long descriptions), so the earliest snapshot of
+    each skill is found on narrow columns first: one ``min(load_order)``
+    aggregate that combines on the map side, leaving one row per skill.  The
+    wide rows are then filtered by a semi join against that result (bounded
+    by the skill taxonomy, so AQE broadcasts it) before the only wide
+    shuffle, which carries just the earliest snapshot's rows."""
     key, props = S.SKILL_KEY, S.SKILL_PROPERTIES
-    p = period_columns("snapshot_id")
-    rows = (skills.where(F.col(key).isNotNull()).select(key, "snapshot_id", *props)
-            .withColumn("_period", F.coalesce(p["year"] * 12 + p["month"], F.lit(2**30))))
-    first_period = rows.groupBy(key).agg(F.min("_period").alias("_period"))
-    in_period = (rows.select(key, "snapshot_id", "_period")
-                 .join(first_period, [key, "_period"], "left_semi"))
-    first = (in_period.groupBy(key)
-             .agg(F.min(F.struct(p["region_code"].alias("r"), F.col("snapshot_id").alias("s")))
-                  .alias("_first"))
+    rows = skills.where(F.col(key).isNotNull()).select(key, "snapshot_id", *props)
+    first = (rows.groupBy(key).agg(F.min(load_order("snapshot_id")).alias("_first"))
              .select(key, F.col("_first.s").alias("snapshot_id")))
     return (rows.join(first, [key, "snapshot_id"], "left_semi")
             .groupBy(key).agg(*[F.max(c).alias(c) for c in props]))

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart import schema as S
-from jobmart.functions.snapshots import check_snapshot_id, is_valid_snapshot_id, period_columns
+from jobmart.functions.snapshots import (UNPARSED_ORDER, check_snapshot_id, is_valid_snapshot_id,
+                                         period_columns)
 from jobmart.operators.dedup import dedup_latest
 from jobmart.operators.dimensions import build_dimension, dim_esco_skill, upsert_dimension
 from jobmart.operators.facts import attach_company, fact_skills, shape_fact_postings
@@ -52,7 +53,7 @@ def load_order_key(snapshot_id: str) -> tuple:
     try:
         return (int(parts[1]), int(parts[2]), parts[0], snapshot_id)
     except (IndexError, ValueError):
-        return (10**9, 10**9, snapshot_id, snapshot_id)
+        return (UNPARSED_ORDER, UNPARSED_ORDER, snapshot_id, snapshot_id)
 
 
 def catalog_rows(fact_postings: DataFrame, fact_skills_df: DataFrame, snapshot_ids: DataFrame,

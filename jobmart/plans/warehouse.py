@@ -5,7 +5,7 @@ Layout::
     <root>/fact_postings/snapshot_id=<id>/load_id=<run>/part-*.parquet
     <root>/fact_skills/snapshot_id=<id>/load_id=<run>/part-*.parquet
     <root>/dim_<name>/part-*.parquet            (insert-only)
-    <root>/dim_snapshot/snapshot_id=<id>/part-*.parquet   (the catalog)
+    <root>/dim_snapshot/part-*.parquet          (the catalog, one file per run)
 
 Nothing is ever rewritten in place.  Each ingest run writes its facts under
 a new ``load_id`` and appends one catalog row per snapshot; the current
@@ -62,9 +62,10 @@ class Warehouse:
         return {d.name: d for d in S.ALL_DIMENSIONS}[table].schema
 
     TABLES = ["fact_postings", "fact_skills", *[d.name for d in S.ALL_DIMENSIONS], "dim_snapshot"]
+    # The catalog holds one small row per snapshot and run, so it is not
+    # partitioned: each run appends one file, and reading it lists one folder.
     PARTITIONS = {"fact_postings": ["snapshot_id", "load_id"],
-                  "fact_skills": ["snapshot_id", "load_id"],
-                  "dim_snapshot": ["snapshot_id"]}
+                  "fact_skills": ["snapshot_id", "load_id"]}
 
     # -- creation ------------------------------------------------------------
 
@@ -151,5 +152,4 @@ class Warehouse:
         cols = [*S.CATALOG_COLUMNS, "load_id"]
         if "load_id" not in rows.columns:
             rows = rows.withColumn("load_id", F.lit(None).cast("string"))
-        (rows.select(*cols).coalesce(1)
-         .write.mode("append").partitionBy("snapshot_id").parquet(self.path("dim_snapshot")))
+        rows.select(*cols).coalesce(1).write.mode("append").parquet(self.path("dim_snapshot"))
