@@ -192,3 +192,37 @@ def snapshot_quality(postings: DataFrame, fact_postings: DataFrame,
     return (per_snapshot.join(orphans, "snapshot_id", "left")
             .withColumn("n_orphan_skills",
                         F.coalesce("n_orphan_skills", F.lit(0).cast("long"))))
+
+
+def label_drift(deduped: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Per snapshot and posting dimension: the keys the snapshot delivers
+    (``n_keys``) and how many of them arrive with labels other than the
+    stored dimension row (``n_drifted``).
+
+    Dimensions keep the first labels of a key, so a renamed occupation or a
+    corrected city chain is silently ignored by later loads; this report
+    shows where that happens.  Labels compare as a whole, null-safely.
+
+    The ten keys of a posting are stacked in one pass and reduced to
+    distinct (snapshot, dimension, key, labels) rows, which combine on the
+    map side; only those meet the stored dimensions, which are bounded by
+    their taxonomies."""
+    def labels(spec: S.DimensionSpec) -> F.Column:
+        return F.to_json(F.struct(*spec.attributes))
+
+    delivered = (deduped.select("snapshot_id", F.inline(F.array(*[
+        F.struct(F.lit(spec.name).alias("dimension"), F.col(spec.key).cast("string").alias("key"),
+                 labels(spec).alias("labels"))
+        for spec in S.POSTING_DIMENSIONS])))
+        .where(F.col("key").isNotNull()).distinct())
+    stored = reduce(DataFrame.unionByName, [
+        dimensions[spec.name].select(F.lit(spec.name).alias("dimension"),
+                                     F.col(spec.key).cast("string").alias("key"),
+                                     labels(spec).alias("stored_labels"))
+        for spec in S.POSTING_DIMENSIONS])
+    differs = F.max((F.col("labels") != F.col("stored_labels")).cast("int")).alias("_drift")
+    return (delivered.join(stored, ["dimension", "key"], "inner")
+            .groupBy("snapshot_id", "dimension", "key").agg(differs)
+            .groupBy("snapshot_id", "dimension")
+            .agg(F.count(F.lit(1)).alias("n_keys"), F.sum("_drift").cast("long").alias("n_drifted"))
+            .orderBy("snapshot_id", "dimension"))

@@ -120,6 +120,36 @@ def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return R.approx_salary_quantiles(s.fact_postings, s.dim("dim_sector"))
 
 
+def skill_demand_change(spark: SparkSession, folder: str) -> DataFrame:
+    return R.skill_demand_change(_star(spark, folder).fact_skills)
+
+
+def occupation_contract_mix(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return R.occupation_contract_mix(s.fact_postings, s.dim("dim_esco_occupation"),
+                                     s.dim("dim_contract"))
+
+
+def salary_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    return R.salary_by_region_month(_star(spark, folder).fact_postings)
+
+
+def vacancy_duration_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return R.vacancy_duration_by_occupation(s.fact_postings, s.dim("dim_esco_occupation"))
+
+
+def company_skill_profile(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return R.company_skill_profile(s.fact_postings, s.fact_skills, s.dim("dim_esco_skill"))
+
+
+def snapshot_drift(spark: SparkSession, folder: str) -> DataFrame:
+    d = read_delivery_tables(spark, folder)
+    deduped = D.dedup_latest(d.postings)
+    return V.label_drift(deduped, DIM.posting_dimensions(deduped))
+
+
 # --- readers and transforms ------------------------------------------------
 
 def read_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -537,3 +567,13 @@ SERIAL_DIMENSION_LOAD_SQL = (
     "SELECT dimension, key_value, arg_min(snapshot_id, (TRY_CAST(split_part(snapshot_id, '_', 2) AS INTEGER), "
     "TRY_CAST(split_part(snapshot_id, '_', 3) AS INTEGER), split_part(snapshot_id, '_', 1), snapshot_id)) "
     "AS first_snapshot_id FROM keys WHERE snapshot_id NOT IN (SELECT snapshot_id FROM failed) GROUP BY ALL")
+
+
+def _drift_sql(spec: S.DimensionSpec) -> str:
+    differs = " OR ".join(f"d.{a} IS DISTINCT FROM x.{a}" for a in spec.attributes)
+    return (f"SELECT d.snapshot_id, '{spec.name}' AS dimension, count(DISTINCT d.{spec.key}) AS n_keys, "
+            f"count(DISTINCT CASE WHEN {differs} THEN d.{spec.key} END) AS n_drifted "
+            f"FROM deduped d JOIN {spec.name} x ON d.{spec.key} = x.{spec.key} GROUP BY d.snapshot_id")
+
+
+SNAPSHOT_DRIFT_SQL = " UNION ALL ".join(_drift_sql(spec) for spec in S.POSTING_DIMENSIONS)

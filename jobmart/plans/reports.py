@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart import schema as S
-from jobmart.functions.snapshots import period_columns
+from jobmart.functions.snapshots import load_order, period_columns
 
 KEYS = S.KEYS
 
@@ -285,6 +285,126 @@ def approx_salary_quantiles(fact_postings: DataFrame, dim_sector: DataFrame,
             .orderBy(F.col("idmacro_sector").asc_nulls_last()))
 
 
+def skill_demand_change(fact_skills: DataFrame) -> DataFrame:
+    """Month-over-month change in skill mentions, per region and skill.
+
+    One row per region, observed month and skill mentioned in that month or
+    in the month before: ``n`` skill rows this month (0 when none),
+    ``n_prev`` in the previous calendar month (null when the region has no
+    skill rows that month) and ``change = n - n_prev``.  A month is observed
+    for a region when it has skill rows; snapshots of one region and period
+    count together.
+
+    Everything after the first aggregate works on (region, month, skill)
+    counts, bounded by regions x months x the skill taxonomy, so the outer
+    join shuffles counts rather than skill rows."""
+    p = period_columns("snapshot_id")
+    month_index = (p["year"] * 12 + p["month"] - 1).alias("_m")
+    counts = (fact_skills.groupBy(p["region_code"].alias("region_code"), month_index, S.SKILL_KEY)
+              .agg(F.count(F.lit(1)).alias("n")))
+    observed = counts.select("region_code", "_m").distinct()
+    previous = counts.select("region_code", (F.col("_m") + 1).alias("_m"), S.SKILL_KEY,
+                             F.col("n").alias("n_prev"))
+    prev_observed = observed.select("region_code", (F.col("_m") + 1).alias("_m"),
+                                    F.lit(True).alias("_prev_seen"))
+    cells = (counts.join(previous, ["region_code", "_m", S.SKILL_KEY], "full")
+             .join(observed, ["region_code", "_m"], "left_semi")
+             .join(prev_observed, ["region_code", "_m"], "left"))
+    n = F.coalesce(F.col("n"), F.lit(0).cast("long"))
+    n_prev = F.when(F.col("_prev_seen"), F.coalesce(F.col("n_prev"), F.lit(0).cast("long")))
+    return cells.select(
+        "region_code",
+        F.floor(F.col("_m") / 12).cast("int").alias("year"),
+        (F.pmod(F.col("_m"), F.lit(12)) + 1).cast("int").alias("month"),
+        S.SKILL_KEY, n.alias("n"), n_prev.alias("n_prev"), (n - n_prev).alias("change"))
+
+
+def occupation_contract_mix(fact_postings: DataFrame, dim_esco_occupation: DataFrame,
+                            dim_contract: DataFrame) -> DataFrame:
+    """Per level-4 occupation, the postings of each contract type and their
+    share of the occupation's postings; unknown occupations and postings
+    without a contract form null groups.
+
+    The share's window runs over the aggregated counts, so each of its
+    partitions holds one row per contract type, however many postings an
+    occupation has."""
+    counts = (_occupation_of_postings(fact_postings, dim_esco_occupation, "idcontract")
+              .groupBy("idesco_level_4", "idcontract").agg(F.count(F.lit(1)).alias("n")))
+    total = F.sum("n").over(Window.partitionBy("idesco_level_4"))
+    labels = dim_contract.select("idcontract", "contract")
+    return (counts.join(labels, "idcontract", "left")
+            .select("idesco_level_4", "idcontract", "contract", "n",
+                    (F.col("n") / total).cast("double").alias("share"))
+            .orderBy(F.col("idesco_level_4").asc_nulls_last(), F.col("n").desc(),
+                     F.col("idcontract").asc_nulls_last()))
+
+
+def salary_by_region_month(fact_postings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per region and snapshot month: postings, postings stating a salary,
+    and the mean, smallest, median and largest stated salary.
+
+    The median comes from a mergeable quantile sketch (``percentile_approx``),
+    so a region holding most of the postings is summarised in fixed memory
+    per task instead of being sorted in one; its rank error is at most
+    n/``accuracy`` and it is exact for groups of fewer than ``accuracy``
+    salaries.  It is the lower median: a stated value, never an average of
+    two."""
+    p = period_columns("snapshot_id")
+    salary = F.col("salaryvalue")
+    return (fact_postings.groupBy(p["region_code"].alias("region_code"),
+                                  p["year"].alias("year"), p["month"].alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_postings"), F.count(salary).alias("n_salary"),
+                 F.avg(salary).alias("avg_salary"), F.min(salary).alias("min_salary"),
+                 F.percentile_approx(salary, 0.5, accuracy).alias("median_salary"),
+                 F.max(salary).alias("max_salary"))
+            .orderBy("region_code", "year", "month"))
+
+
+def vacancy_duration_by_occupation(fact_postings: DataFrame,
+                                   dim_esco_occupation: DataFrame) -> DataFrame:
+    """How long ads stay online, per level-4 occupation: the ads, and the
+    mean and largest number of snapshots carrying an ad.  An ad is a
+    (region, general_id) pair and takes the occupation of its latest
+    snapshot in load order; unknown occupations form the null group.
+
+    The first aggregate is keyed by ad, so it combines partially and no
+    group is larger than the snapshots of one ad."""
+    per_ad = (fact_postings.groupBy("region_code", "general_id")
+              .agg(F.count(F.lit(1)).alias("n_snapshots"),
+                   F.max_by("idesco_level_5", load_order("snapshot_id")).alias("idesco_level_5")))
+    occ = dim_esco_occupation.select("idesco_level_5", "idesco_level_4")
+    return (per_ad.join(occ, "idesco_level_5", "left")
+            .groupBy("idesco_level_4")
+            .agg(F.count(F.lit(1)).alias("n_ads"),
+                 F.avg("n_snapshots").alias("avg_snapshots"),
+                 F.max("n_snapshots").alias("max_snapshots"))
+            .orderBy(F.col("n_ads").desc(), F.col("idesco_level_4").asc_nulls_last()))
+
+
+def company_skill_profile(fact_postings: DataFrame, fact_skills: DataFrame,
+                          dim_esco_skill: DataFrame, k_companies: int = 10,
+                          k_skills: int = 10) -> DataFrame:
+    """The ``k_skills`` most demanded skills of each of the ``k_companies``
+    companies with most postings, ranked from 1, with the skill label.
+
+    Only the k company names are broadcast (a proven size bound).  Skill
+    rows meet their postings on the posting key, so a company holding a
+    third of all postings is spread over every task; the count per
+    (company, skill) combines partially and the ranking window sees one row
+    per distinct skill of a company."""
+    top = top_companies(fact_postings, k_companies).select("companyname")
+    posts = (fact_postings.select(*KEYS, "companyname")
+             .join(F.broadcast(top), "companyname", "left_semi"))
+    counts = (fact_skills.select(*KEYS, S.SKILL_KEY).join(posts, KEYS, "inner")
+              .groupBy("companyname", S.SKILL_KEY).agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("companyname").orderBy(F.col("n").desc(), F.col(S.SKILL_KEY).asc())
+    labels = dim_esco_skill.select(S.SKILL_KEY, "escoskill_level_3")
+    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k_skills)
+            .join(labels, S.SKILL_KEY, "left")
+            .select("companyname", F.col("rank").cast("int").alias("rank"), S.SKILL_KEY,
+                    "escoskill_level_3", "n"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of each report, to be prefixed with
 # jobmart.plans.star.STAR_SQL; tests compare the Spark jobs with it.
@@ -376,3 +496,63 @@ AD_PERSISTENCE_SQL = (
     "SELECT region_code, general_id, count(*) AS n_snapshots, "
     "arg_min(y, y * 12 + m) AS first_year, arg_min(m, y * 12 + m) AS first_month, "
     "arg_max(y, y * 12 + m) AS last_year, arg_max(m, y * 12 + m) AS last_month FROM fpp GROUP BY ALL")
+
+_PERIOD_OF_SNAPSHOT = (
+    "CAST(split_part(snapshot_id, '_', 2) AS INTEGER) AS y, "
+    "CAST(split_part(snapshot_id, '_', 3) AS INTEGER) AS m")
+
+SKILL_DEMAND_CHANGE_SQL = (
+    ", c AS (SELECT split_part(snapshot_id, '_', 1) AS region_code, "
+    "CAST(split_part(snapshot_id, '_', 2) AS INTEGER) * 12 "
+    "+ CAST(split_part(snapshot_id, '_', 3) AS INTEGER) - 1 AS mi, idescoskill_level_3, "
+    "count(*) AS n FROM fact_skills GROUP BY ALL), "
+    "obs AS (SELECT DISTINCT region_code, mi FROM c), "
+    "cells AS (SELECT region_code, mi, idescoskill_level_3 FROM c "
+    "UNION SELECT region_code, mi + 1, idescoskill_level_3 FROM c) "
+    "SELECT k.region_code, CAST(k.mi // 12 AS INTEGER) AS year, CAST(k.mi % 12 + 1 AS INTEGER) AS month, "
+    "k.idescoskill_level_3, coalesce(cur.n, 0) AS n, "
+    "CASE WHEN po.mi IS NOT NULL THEN coalesce(pr.n, 0) END AS n_prev, "
+    "coalesce(cur.n, 0) - CASE WHEN po.mi IS NOT NULL THEN coalesce(pr.n, 0) END AS change "
+    "FROM cells k JOIN obs o ON o.region_code = k.region_code AND o.mi = k.mi "
+    "LEFT JOIN c cur ON cur.region_code = k.region_code AND cur.mi = k.mi "
+    "AND cur.idescoskill_level_3 IS NOT DISTINCT FROM k.idescoskill_level_3 "
+    "LEFT JOIN c pr ON pr.region_code = k.region_code AND pr.mi = k.mi - 1 "
+    "AND pr.idescoskill_level_3 IS NOT DISTINCT FROM k.idescoskill_level_3 "
+    "LEFT JOIN obs po ON po.region_code = k.region_code AND po.mi = k.mi - 1")
+
+OCCUPATION_CONTRACT_MIX_SQL = (
+    "SELECT eo.idesco_level_4, fp.idcontract, min(dc.contract) AS contract, count(*) AS n, "
+    "(count(*) / sum(count(*)) OVER (PARTITION BY eo.idesco_level_4))::DOUBLE AS share "
+    "FROM fact_postings fp " + _LEVEL4
+    + "LEFT JOIN dim_contract dc ON fp.idcontract = dc.idcontract "
+    "GROUP BY eo.idesco_level_4, fp.idcontract")
+
+SALARY_BY_REGION_MONTH_SQL = (
+    "SELECT region_code, CAST(split_part(snapshot_id, '_', 2) AS INTEGER) AS year, "
+    "CAST(split_part(snapshot_id, '_', 3) AS INTEGER) AS month, count(*) AS n_postings, "
+    "count(salaryvalue) AS n_salary, avg(salaryvalue) AS avg_salary, min(salaryvalue) AS min_salary, "
+    "quantile_disc(salaryvalue, 0.5) AS median_salary, max(salaryvalue) AS max_salary "
+    "FROM fact_postings GROUP BY ALL")
+
+VACANCY_DURATION_BY_OCCUPATION_SQL = (
+    ", a AS (SELECT region_code, general_id, idesco_level_5, "
+    "count(*) OVER (PARTITION BY region_code, general_id) AS n_snapshots, "
+    "row_number() OVER (PARTITION BY region_code, general_id ORDER BY y DESC, m DESC, "
+    "snapshot_id COLLATE \"binary\" DESC) AS rn FROM (SELECT *, " + _PERIOD_OF_SNAPSHOT
+    + " FROM fact_postings)) "
+    "SELECT eo.idesco_level_4, count(*) AS n_ads, avg(n_snapshots) AS avg_snapshots, "
+    "max(n_snapshots) AS max_snapshots FROM a "
+    "LEFT JOIN dim_esco_occupation eo ON a.idesco_level_5 = eo.idesco_level_5 "
+    "WHERE rn = 1 GROUP BY ALL")
+
+COMPANY_SKILL_PROFILE_SQL = (
+    ", tc AS (SELECT companyname FROM fact_postings WHERE companyname IS NOT NULL GROUP BY ALL "
+    "ORDER BY count(*) DESC, companyname COLLATE \"binary\" LIMIT 10), "
+    "c AS (SELECT fp.companyname, fs.idescoskill_level_3, count(*) AS n FROM fact_skills fs "
+    "JOIN fact_postings fp USING (snapshot_id, general_id) "
+    "WHERE fp.companyname IN (SELECT companyname FROM tc) GROUP BY ALL), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY companyname "
+    "ORDER BY n DESC, idescoskill_level_3) AS rank FROM c) "
+    "SELECT r.companyname, CAST(r.rank AS INTEGER) AS rank, r.idescoskill_level_3, "
+    "sk.escoskill_level_3, r.n FROM r LEFT JOIN dim_esco_skill sk USING (idescoskill_level_3) "
+    "WHERE r.rank <= 10")

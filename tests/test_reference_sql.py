@@ -14,14 +14,15 @@ REPORTS = [
     "salary_by_occupation", "skills_per_occupation", "top_occupations", "top_occupations_level5",
     "top_skills_for_occupation", "top_skills_all_occupations", "postings_by_macro_sector",
     "distinct_postings", "top_companies", "skills_by_region", "postings_by_region_month",
-    "ad_persistence",
+    "ad_persistence", "skill_demand_change", "occupation_contract_mix", "salary_by_region_month",
+    "vacancy_duration_by_occupation", "company_skill_profile",
 ]
 TRANSFORMS = [
     "read_postings", "read_companies", "read_skills", "assemble_dates", "dedup_latest",
     "first_company", "attach_company", "fact_postings", "fact_skills", "check_unique_postings",
     "check_orphan_skills", "check_keys", "id_parity", "snapshot_quality", "serial_dimension_load",
     "filter_postings", "filter_skills", "skills_with_postings", "skills_with_attributes",
-    "wide_postings", "wide_skills", "companies", "sorted_by_id",
+    "wide_postings", "wide_skills", "companies", "sorted_by_id", "snapshot_drift",
 ]
 DIMENSIONS = list(jobs.DIMENSION_SQL)
 ORDERED = {"sorted_by_id", "list_snapshots"}
