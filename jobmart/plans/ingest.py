@@ -22,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +34,7 @@ from jobmart.operators.dimensions import build_dimension, dim_esco_skill, upsert
 from jobmart.operators.facts import attach_company, fact_skills, shape_fact_postings
 from jobmart.operators.validate import snapshot_load_stats
 from jobmart.plans.warehouse import Warehouse
+from jobmart.session import run_together
 from jobmart.sources.deliveries import Deliveries
 
 log = logging.getLogger(__name__)
@@ -94,11 +94,7 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def _run_together(jobs: list) -> None:
-    """Runs independent Spark jobs from a few driver threads and waits for
-    all of them, re-raising the first failure."""
-    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        for f in [pool.submit(j) for j in jobs]:
-            f.result()
+    run_together(jobs, WRITE_THREADS)
 
 
 def ingest_directory(store: Warehouse, deliveries: Deliveries, snapshots: list[str] | None = None,

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from jobmart import schema as S
 from jobmart.plans.star import Star
+from jobmart.session import run_together
 
 _LOAD = T.StructField("load_id", T.StringType(), True)
 # Separator of the (snapshot_id, load_id) partition key; never part of either.
@@ -77,12 +78,15 @@ class Warehouse:
         ``catalog`` takes over the catalog rows of an earlier store, so the
         snapshots it lists count as loaded (their facts stay where they are)."""
         store = cls(spark, root)
-        for table in cls.TABLES:
+
+        def create_table(table: str) -> None:
             empty = spark.createDataFrame([], cls.stored_schema(table))
             writer = empty.write.mode("ignore")
             if table in cls.PARTITIONS:
                 writer = writer.partitionBy(*cls.PARTITIONS[table])
             writer.parquet(store.path(table))
+
+        run_together([lambda t=t: create_table(t) for t in cls.TABLES])
         if catalog is not None:
             store.append_catalog(catalog)
         return store

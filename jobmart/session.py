@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +55,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh, uniquely named folder under the shared folder."""
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def run_together(jobs: list[Callable[[], object]], threads: int = 6) -> None:
+    """Runs independent Spark jobs from a few driver threads and waits for
+    all of them, re-raising the first failure.  Small jobs overlap their
+    fixed costs; the scheduler shares the executors between them."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for f in [pool.submit(j) for j in jobs]:
+            f.result()
