@@ -69,3 +69,28 @@ def test_skills_combine_per_posting_before_the_fact_join(star):
 def test_top_k_plans_without_a_global_sort(star):
     plan = executed(R.top_companies(star.fact_postings))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_added_reports_stay_in_the_jvm(star):
+    fp, fs = star.fact_postings, star.fact_skills
+    occ = star.dim("dim_esco_occupation")
+    for df in [R.skill_demand_change(fs),
+               R.occupation_contract_mix(fp, occ, star.dim("dim_contract")),
+               R.salary_by_region_month(fp),
+               R.vacancy_duration_by_occupation(fp, occ),
+               R.company_skill_profile(fp, fs, star.dim("dim_esco_skill"))]:
+        plan = executed(df)
+        assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_sketched_median_needs_no_sort_of_a_group(star):
+    plan = executed(R.salary_by_region_month(star.fact_postings))
+    assert "partial_percentile_approx" in plan
+    assert "Window" not in plan and "SortAggregate" not in plan
+
+
+def test_company_profile_broadcasts_only_the_top_names(star):
+    fp, fs = star.fact_postings, star.fact_skills
+    plan = executed(R.company_skill_profile(fp, fs, star.dim("dim_esco_skill")))
+    assert "TakeOrderedAndProject" in plan
+    assert "partial_count(1)" in plan
