@@ -16,6 +16,8 @@ SNAPSHOT_ID_PATTERN = r"^([A-Z0-9]+)_([0-9]{4})_([0-9]{1,2})$"
 # Year and month given to an id outside the grammar, so it sorts last.
 UNPARSED_ORDER = 10**9
 ARCHIVE_NAME_PATTERN = r"^(([A-Z0-9]+)_([0-9]{4})_([0-9]{1,2}))_(postings|postings_raw|skills)\.zip$"
+# The same names for zipped or plain CSV delivery files.
+DELIVERY_FILE_PATTERN = r"^(([A-Z0-9]+)_([0-9]{4})_([0-9]{1,2}))_(postings|postings_raw|skills)\.(zip|csv)$"
 
 
 def archive_pattern(region_code: str | None = None) -> str:
@@ -84,3 +86,14 @@ def archive_columns(name: str | Column, region_code: str | None = None) -> dict[
         "snapshot_id": F.when(ok, F.regexp_extract(n, pattern, 1)),
         "kind": F.when(ok, F.regexp_extract(n, pattern, 5)),
     }
+
+
+def delivery_file_columns(name: str | Column) -> dict[str, Column]:
+    """snapshot_id and kind of a delivery file name, zipped or plain CSV;
+    null outside the grammar."""
+    n = as_col(name)
+    ok = n.rlike(DELIVERY_FILE_PATTERN)
+    return {
+        "snapshot_id": F.when(ok, F.regexp_extract(n, DELIVERY_FILE_PATTERN, 1)),
+        "kind": F.when(ok, F.regexp_extract(n, DELIVERY_FILE_PATTERN, 5)),
+    }

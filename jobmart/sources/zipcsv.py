@@ -10,6 +10,10 @@ position) because later steps break ties on file order.
 An archive that is corrupt, truncated, or holds zero or several entries
 yields one row with ``error`` set and every other field null, so only its
 snapshot fails.
+
+Unzipped deliveries (``<snapshot>_<kind>.csv``) decode the same way, one
+file per task: each file binds columns by its own header and numbers its own
+rows, which Spark's CSV source does not (it binds later files by position).
 """
 
 from __future__ import annotations
@@ -78,32 +82,37 @@ def decode_archive(path: str, snapshot_id: str, columns: list[str],
     except Exception as exc:
         yield error_batch(f"cannot open {path}: {exc}")
         return
+    def rows(stream):
+        reader = pacsv.open_csv(
+            stream,
+            read_options=pacsv.ReadOptions(block_size=BLOCK_SIZE),
+            parse_options=pacsv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
+            convert_options=pacsv.ConvertOptions(
+                column_types={c: pa.string() for c in columns},
+                include_columns=columns, include_missing_columns=True,
+                strings_can_be_null=True, null_values=[""]))
+        offset = 0
+        for batch in reader:
+            n = batch.num_rows
+            arrays = [pa.array([snapshot_id] * n, pa.string()),
+                      pa.array(range(offset + 1, offset + n + 1), pa.int64())]
+            arrays += [batch.column(c).cast(pa.string()) for c in columns]
+            arrays += [pa.nulls(n, pa.string())]
+            offset += n
+            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+
     with raw:
         try:
+            if not path.lower().endswith(".zip"):
+                yield from rows(raw)
+                return
             archive = zipfile.ZipFile(raw)
             entries = [i for i in archive.infolist() if not i.is_dir()]
             if len(entries) != 1:
                 yield error_batch(f"{path}: expected one CSV entry, found {len(entries)}")
                 return
-            offset = 0
             with archive.open(entries[0]) as stream:
-                reader = pacsv.open_csv(
-                    stream,
-                    read_options=pacsv.ReadOptions(block_size=BLOCK_SIZE),
-                    parse_options=pacsv.ParseOptions(delimiter=delimiter,
-                                                     newlines_in_values=True),
-                    convert_options=pacsv.ConvertOptions(
-                        column_types={c: pa.string() for c in columns},
-                        include_columns=columns, include_missing_columns=True,
-                        strings_can_be_null=True, null_values=[""]))
-                for batch in reader:
-                    n = batch.num_rows
-                    arrays = [pa.array([snapshot_id] * n, pa.string()),
-                              pa.array(range(offset + 1, offset + n + 1), pa.int64())]
-                    arrays += [batch.column(c).cast(pa.string()) for c in columns]
-                    arrays += [pa.nulls(n, pa.string())]
-                    offset += n
-                    yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+                yield from rows(stream)
         except Exception as exc:
             yield error_batch(f"{path}: {type(exc).__name__}: {exc}")
 
@@ -161,3 +170,17 @@ def archive_listing(spark: SparkSession, folder: str) -> DataFrame:
     return (listing.select("path", "size_bytes", a["snapshot_id"].alias("snapshot_id"),
                            a["kind"].alias("kind"))
             .where(F.col("snapshot_id").isNotNull()))
+
+
+def delivery_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery files under a folder, zipped (``.zip``) or not (``.csv``),
+    with their snapshot and kind; content is never read here.  Keep one file
+    per snapshot and kind."""
+    from jobmart.functions.snapshots import delivery_file_columns
+
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{zip,csv}")
+               .load(folder).select("path", F.col("length").alias("size_bytes")))
+    a = delivery_file_columns(base_name("path"))
+    return (listing.select("path", "size_bytes", a["snapshot_id"].alias("snapshot_id"),
+                           a["kind"].alias("kind"))
+            .where(F.col("snapshot_id").isNotNull()))

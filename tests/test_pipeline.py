@@ -222,6 +222,38 @@ def test_zip_deliveries_ingest(spark, tmp_path):
                                                            "ACME, S.p.A.")
 
 
+def test_plain_csv_deliveries_bind_each_file_by_its_header(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Two snapshots whose postings files order their columns differently.
+    (folder / f"{S1}_postings.csv").write_text(
+        "general_id,year_grab_date,month_grab_date,day_grab_date,year_expire_date,"
+        "month_expire_date,day_expire_date,idsector\n"
+        "1,2025,1,3,2025,2,3,000007\n2,2025,1,4,2025,2,4,12\n")
+    (folder / f"{S2}_postings.csv").write_text(
+        "idsector,day_expire_date,month_expire_date,year_expire_date,day_grab_date,"
+        "month_grab_date,year_grab_date,general_id\n"
+        "0009,1,3,2025,1,2,2025,5\n")
+    for sid in (S1, S2):
+        (folder / f"{sid}_postings_raw.csv").write_text(CSV)
+    (folder / f"{S1}_skills.csv").write_text("general_id,IDESCOSKILL_LEVEL_3\n1,K1\n2,K2\n")
+    (folder / f"{S2}_skills.csv").write_text("IDESCOSKILL_LEVEL_3,general_id\nK2,5\n")
+    from jobmart.sources.zipcsv import delivery_listing
+    d = scan_deliveries(delivery_listing(spark, str(folder)))
+    got = sorted((r.snapshot_id, r._row, r.general_id, r.idsector, r.day_grab_date)
+                 for r in d.postings.collect())
+    assert got == [(S1, 1, "1", "000007", "3"), (S1, 2, "2", "12", "4"),
+                   (S2, 1, "5", "0009", "1")]
+    names = {(r.snapshot_id, r.general_id): r.companyname for r in d.companies.collect()}
+    assert names[(S1, "1")] == "ACME, S.p.A."
+    store = Warehouse.create(spark, str(tmp_path / "store"))
+    out = {r.snapshot_id: (r.status, r.n_postings, r.n_skills)
+           for r in ingest_directory(store, d, [S1, S2]).collect()}
+    assert out == {S1: ("ingested", 2, 2), S2: ("ingested", 1, 1)}
+    sectors = {r.general_id: r.idsector for r in store.star().fact_postings.collect()}
+    assert sectors == {"1": "000007", "2": "12", "5": "0009"}
+
+
 def test_stream_ingests_once_when_third_archive_lands(spark, tmp_path):
     store = Warehouse.create(spark, str(tmp_path / "store"))
     source, ckpt = str(tmp_path / "arrivals"), str(tmp_path / "ckpt")
