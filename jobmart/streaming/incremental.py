@@ -46,11 +46,14 @@ def start_incremental_ingest(store: Warehouse, listing_stream: DataFrame,
     arrivals = arrivals_path(store)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # One folder per micro-batch, overwritten: a batch replayed after a
+        # crash replaces its own rows instead of listing its files twice.
         (batch.select("path", "size_bytes", "modified_at")
-         .withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("append").parquet(arrivals))
-        seen = spark.read.schema(LISTING_SCHEMA + ", batch_id bigint").parquet(arrivals)
-        sync(store, seen.select("path", "size_bytes", "modified_at"), deliveries, staged=None)
+         .write.mode("overwrite").parquet(f"{arrivals}/batch_id={batch_id}"))
+        seen = (spark.read.schema(LISTING_SCHEMA + ", batch_id bigint")
+                .option("basePath", arrivals).parquet(arrivals)
+                .select("path", "size_bytes", "modified_at").distinct())
+        sync(store, seen, deliveries, staged=None)
 
     writer = (listing_stream.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint_location))

@@ -222,6 +222,23 @@ def test_zip_deliveries_ingest(spark, tmp_path):
                                                            "ACME, S.p.A.")
 
 
+def test_stream_replayed_batch_lists_its_files_once(spark, tmp_path):
+    from jobmart.streaming.incremental import arrivals_path
+    store = Warehouse.create(spark, str(tmp_path / "store"))
+    source, ckpt = str(tmp_path / "arrivals"), str(tmp_path / "ckpt")
+    d = three_snapshots(spark)
+    listing(spark, NAMES[:3]).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(LISTING_SCHEMA).parquet(source)
+    start_incremental_ingest(store, stream, d, ckpt).awaitTermination()
+    # Forget the commit of the batch, as after a crash before it: the batch runs again.
+    import shutil
+    shutil.rmtree(f"{ckpt}/commits")
+    start_incremental_ingest(store, stream, d, ckpt).awaitTermination()
+    seen = spark.read.parquet(arrivals_path(store))
+    assert seen.count() == 3 and seen.select("path").distinct().count() == 3
+    assert [(r.snapshot_id, r.n_postings) for r in store.catalog().collect()] == [(S1, 2)]
+
+
 def test_plain_csv_deliveries_bind_each_file_by_its_header(spark, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
