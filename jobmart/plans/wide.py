@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from jobmart import schema as S
 from jobmart.plans.read import snapshot_filter
 from jobmart.plans.star import Star
+from jobmart.session import run_together
 
 KEYS = S.KEYS
 
@@ -98,6 +99,17 @@ class Normalised:
                                   ("companies", self.companies)]]
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
+    def tables(self) -> dict[str, DataFrame]:
+        return {"postings": self.postings, "skills": self.skills, "companies": self.companies}
+
+    def write(self, folder: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
+        """Writes the three tables under ``folder`` (one sub-folder each).
+        They are independent jobs, so they run together and share the
+        executors instead of queueing behind each other."""
+        run_together([lambda name=name, df=df: df.write.mode(mode).format(fmt)
+                      .save(f"{folder.rstrip('/')}/{name}")
+                      for name, df in self.tables().items()])
+
 
 def normalised_export(star: Star, snapshots=None, region_code=None, years=None, months=None,
                       sort: bool = False, numeric_ids: bool = True) -> Normalised:

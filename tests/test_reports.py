@@ -63,3 +63,18 @@ def test_sketched_median_is_exact_on_small_groups_and_bounded_on_large(spark):
         assert got["ITC4"] == 20.0                          # lower median, a stated value
         # Salaries are 0..n-1, so a value's rank is the value itself.
         assert abs(got["ITQ1"] - (n // 2 - 1)) <= n / accuracy
+
+
+def test_normalised_export_writes_three_tables(spark, tmp_path):
+    from conftest import data_dir
+    from jobmart.plans.star import build_star
+    from jobmart.plans.wide import normalised_export
+    from jobmart.sources.deliveries import read_delivery_tables
+
+    n = normalised_export(build_star(read_delivery_tables(spark, data_dir("sf0.001"))))
+    n.write(str(tmp_path / "export"))
+    expected = {r.table_name: r.n_rows for r in n.counts().collect()}
+    got = {name: spark.read.parquet(str(tmp_path / "export" / name)).count()
+           for name in expected}
+    assert got == expected and got["postings"] > 0
+    n.write("ignored", mode="overwrite", fmt="noop")
