@@ -144,6 +144,11 @@ def company_skill_profile(spark: SparkSession, folder: str) -> DataFrame:
     return R.company_skill_profile(s.fact_postings, s.fact_skills, s.dim("dim_esco_skill"))
 
 
+def posting_lifetime_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return R.posting_lifetime_by_source(s.fact_postings, s.dim("dim_source"))
+
+
 def snapshot_drift(spark: SparkSession, folder: str) -> DataFrame:
     d = read_delivery_tables(spark, folder)
     deduped = D.dedup_latest(d.postings)

@@ -405,6 +405,23 @@ def company_skill_profile(fact_postings: DataFrame, fact_skills: DataFrame,
                     "escoskill_level_3", "n"))
 
 
+def posting_lifetime_by_source(fact_postings: DataFrame, dim_source: DataFrame) -> DataFrame:
+    """Per job board: postings, postings with both a grab and an expiry
+    date, the mean, smallest and largest number of days between them, and
+    how many expire before they were grabbed (a sign of bad dates at that
+    source).  Postings without a source form the null group."""
+    days = F.datediff("expire_date", "grab_date")
+    labels = dim_source.select("source", "source_category_analysis")
+    return (fact_postings.groupBy("source")
+            .agg(F.count(F.lit(1)).alias("n_postings"), F.count(days).alias("n_dated"),
+                 F.avg(days).alias("avg_days"), F.min(days).alias("min_days"),
+                 F.max(days).alias("max_days"), F.count_if(days < 0).alias("n_negative"))
+            .join(labels, "source", "left")
+            .select("source", "source_category_analysis", "n_postings", "n_dated", "avg_days",
+                    "min_days", "max_days", "n_negative")
+            .orderBy(F.col("n_postings").desc(), F.col("source").asc_nulls_last()))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of each report, to be prefixed with
 # jobmart.plans.star.STAR_SQL; tests compare the Spark jobs with it.
@@ -556,3 +573,11 @@ COMPANY_SKILL_PROFILE_SQL = (
     "SELECT r.companyname, CAST(r.rank AS INTEGER) AS rank, r.idescoskill_level_3, "
     "sk.escoskill_level_3, r.n FROM r LEFT JOIN dim_esco_skill sk USING (idescoskill_level_3) "
     "WHERE r.rank <= 10")
+
+POSTING_LIFETIME_BY_SOURCE_SQL = (
+    ", g AS (SELECT source, date_diff('day', grab_date, expire_date) AS days FROM fact_postings) "
+    "SELECT g.source, min(ds.source_category_analysis) AS source_category_analysis, "
+    "count(*) AS n_postings, count(days) AS n_dated, avg(days) AS avg_days, "
+    "CAST(min(days) AS INTEGER) AS min_days, CAST(max(days) AS INTEGER) AS max_days, "
+    "count(*) FILTER (WHERE days < 0) AS n_negative "
+    "FROM g LEFT JOIN dim_source ds ON g.source = ds.source GROUP BY g.source")

@@ -15,7 +15,7 @@ REPORTS = [
     "top_skills_for_occupation", "top_skills_all_occupations", "postings_by_macro_sector",
     "distinct_postings", "top_companies", "skills_by_region", "postings_by_region_month",
     "ad_persistence", "skill_demand_change", "occupation_contract_mix", "salary_by_region_month",
-    "vacancy_duration_by_occupation", "company_skill_profile",
+    "vacancy_duration_by_occupation", "company_skill_profile", "posting_lifetime_by_source",
 ]
 TRANSFORMS = [
     "read_postings", "read_companies", "read_skills", "assemble_dates", "dedup_latest",

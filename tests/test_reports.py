@@ -78,3 +78,19 @@ def test_normalised_export_writes_three_tables(spark, tmp_path):
            for name in expected}
     assert got == expected and got["postings"] > 0
     n.write("ignored", mode="overwrite", fmt="noop")
+
+
+def test_posting_lifetime_counts_missing_and_reversed_dates(spark):
+    import datetime as dt
+    d = dt.date
+    fp = spark.createDataFrame([
+        ("b1", d(2026, 1, 1), d(2026, 1, 31)),
+        ("b1", d(2026, 1, 10), d(2026, 1, 5)),             # expires before it was grabbed
+        ("b1", d(2026, 1, 10), None),                      # no expiry date
+        (None, d(2026, 1, 1), d(2026, 1, 2)),              # no source: the null group
+    ], "source string, grab_date date, expire_date date")
+    src = spark.createDataFrame([("b1", "job board")],
+                                "source string, source_category_analysis string")
+    got = {r.source: tuple(r)[1:] for r in R.posting_lifetime_by_source(fp, src).collect()}
+    assert got == {"b1": ("job board", 3, 2, 12.5, -5, 30, 1),
+                   None: (None, 1, 1, 1.0, 1, 1, 0)}
