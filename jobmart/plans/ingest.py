@@ -107,28 +107,47 @@ def ingest_directory(store: Warehouse, deliveries: Deliveries, snapshots: list[s
     ``error``); counts are set for ingested snapshots only.  A failure never
     stops the other snapshots, and leaves the store unchanged for itself."""
     spark = store.spark
-    if snapshots is None:
-        snapshots = [r.snapshot_id for r in
-                     deliveries.postings.select("snapshot_id").distinct().collect()]
-    requested = sorted(set(snapshots), key=load_order_key)
-    if not requested:
-        return _summary(spark, [])
-
-    known = {r.snapshot_id for r in store.catalog().select("snapshot_id").collect()}
-    outcome: dict[str, tuple] = {}
-    to_load = []
-    for sid in requested:
-        if not is_valid_snapshot_id(sid):
-            outcome[sid] = (sid, "failed", "snapshot_id does not match <REGION>_<YYYY>_<M>",
-                            None, None)
-        elif sid in known and not overwrite:
-            outcome[sid] = (sid, "skipped", None, None, None)
-        else:
-            to_load.append(sid)
-
-    if to_load:
-        outcome.update(_load(store, deliveries.only(to_load), to_load, engine_version))
-    return _summary(spark, [outcome[s] for s in requested])
+    pre_staged = None
+    try:
+        if snapshots is None:
+            if deliveries.decoded_on_read:
+                # Decode once: finding the ids must not decode every archive
+                # a second time.
+                pre_staged = f"{store.root}/_staging/{uuid.uuid4().hex}"
+                deliveries = deliveries.staged(pre_staged)
+            snapshots = delivered_snapshot_ids(deliveries)
+        requested = sorted(set(snapshots), key=load_order_key)
+        if not requested:
+            return _summary(spark, [])
+
+        known = {r.snapshot_id for r in store.catalog().select("snapshot_id").collect()}
+        outcome: dict[str, tuple] = {}
+        to_load = []
+        for sid in requested:
+            if not is_valid_snapshot_id(sid):
+                outcome[sid] = (sid, "failed", "snapshot_id does not match <REGION>_<YYYY>_<M>",
+                                None, None)
+            elif sid in known and not overwrite:
+                outcome[sid] = (sid, "skipped", None, None, None)
+            else:
+                to_load.append(sid)
+
+        if to_load:
+            outcome.update(_load(store, deliveries.only(to_load), to_load, engine_version))
+        return _summary(spark, [outcome[s] for s in requested])
+    finally:
+        if pre_staged is not None:
+            _remove_own_folder(spark, pre_staged)
+
+
+def delivered_snapshot_ids(deliveries: Deliveries) -> list[str]:
+    """Snapshots with postings rows or with an archive that failed to
+    decode, so a corrupt postings archive is reported rather than skipped.
+    One row per snapshot reaches the driver."""
+    ids = deliveries.postings.select("snapshot_id")
+    if deliveries.errors is not None:
+        ids = ids.unionByName(deliveries.errors.select("snapshot_id"))
+    return [r.snapshot_id for r in ids.distinct().collect() if r.snapshot_id is not None]
 
 
 def _load(store: Warehouse, d: Deliveries, to_load: list[str],

@@ -271,6 +271,25 @@ def test_plain_csv_deliveries_bind_each_file_by_its_header(spark, tmp_path):
     assert sectors == {"1": "000007", "2": "12", "5": "0009"}
 
 
+def test_zip_ingest_without_a_list_reports_a_corrupt_postings_archive(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    header = ",".join(["general_id", "year_grab_date", "month_grab_date", "day_grab_date",
+                       "year_expire_date", "month_expire_date", "day_expire_date"])
+    make_zip(folder / f"{S1}_postings.zip", [("p.csv", header + "\n1,2025,1,3,2025,2,3\n")])
+    make_zip(folder / f"{S1}_postings_raw.zip", [("r.csv", CSV)])
+    make_zip(folder / f"{S1}_skills.zip", [("s.csv", "general_id,IDESCOSKILL_LEVEL_3\n1,K1\n")])
+    (folder / f"{S2}_postings.zip").write_bytes(b"PK\x03\x04 made-up broken archive")
+    make_zip(folder / f"{S2}_postings_raw.zip", [("r.csv", CSV)])
+    make_zip(folder / f"{S2}_skills.zip", [("s.csv", "general_id,IDESCOSKILL_LEVEL_3\n")])
+    from jobmart.sources.zipcsv import archive_listing
+    store = Warehouse.create(spark, str(tmp_path / "store"))
+    out = {r.snapshot_id: (r.status, r.n_postings) for r in
+           ingest_directory(store, scan_deliveries(archive_listing(spark, str(folder)))).collect()}
+    assert out == {S1: ("ingested", 1), S2: ("failed", None)}
+    assert [p.name for p in (tmp_path / "store" / "_staging").iterdir()] == []
+
+
 def test_stream_ingests_once_when_third_archive_lands(spark, tmp_path):
     store = Warehouse.create(spark, str(tmp_path / "store"))
     source, ckpt = str(tmp_path / "arrivals"), str(tmp_path / "ckpt")
