@@ -159,12 +159,16 @@ def _load(store: Warehouse, d: Deliveries, to_load: list[str],
         if d.decoded_on_read:
             d = d.staged(f"{staging}/decoded")
         # Stage once: both are reread by validation, the writes and the dimensions.
+        # The company is attached while the deduplicated rows are still
+        # partitioned by (snapshot_id, general_id), so that join shuffles only
+        # the company side.
         _run_together([
-            lambda: dedup_latest(d.postings).write.parquet(f"{staging}/deduped"),
+            lambda: (attach_company(dedup_latest(d.postings), d.companies)
+                     .write.parquet(f"{staging}/deduped")),
             lambda: fact_skills(d.skills).write.parquet(f"{staging}/fact_skills")])
         deduped = spark.read.parquet(f"{staging}/deduped")
         fs = spark.read.parquet(f"{staging}/fact_skills")
-        fp = shape_fact_postings(attach_company(deduped, d.companies))
+        fp = shape_fact_postings(deduped)
 
         stats = {r.snapshot_id: r for r in
                  snapshot_load_stats(d.postings, deduped.select(*S.KEYS), fs).collect()}
