@@ -182,3 +182,12 @@ def test_missing_label_column_is_padded(spark):
         "snapshot_id string, file_row long")
     r = read_postings(raw).collect()[0]
     assert r.city is None and r.general_id == "1"
+
+
+def test_malformed_snapshot_ids_come_last_in_load_order(spark):
+    d = deliveries(spark, [posting(A, 1, "1")], skills=[
+        skill("BAD", "9", "K1", escoskill_level_3="from a malformed id"),
+        skill(A, "1", "K1", escoskill_level_3="from the valid snapshot"),
+    ])
+    got = {r[S.SKILL_KEY]: r.escoskill_level_3 for r in dim_esco_skill(d.skills).collect()}
+    assert got == {"K1": "from the valid snapshot"}
