@@ -24,13 +24,22 @@ from jobmart.plans import manifest as M
 from jobmart.plans import sync as SY
 from jobmart.plans import wide as W
 from jobmart.plans.warehouse import Warehouse
-from jobmart.session import new_work_folder
+from jobmart.session import new_work_folder, shared_dir
 from jobmart.plans.star import Star, build_star, date_sql, int_sql, register_views
 from jobmart.sources.deliveries import read_delivery_tables
 
 
+def _deduped(spark: SparkSession, deliveries) -> DataFrame:
+    """The deduplicated postings, computed once and checkpointed to the
+    shared checkpoint folder: the fact and every dimension read them, and
+    without the cut each would repeat the dedup shuffle."""
+    shared_dir(spark)
+    return D.dedup_latest(deliveries.postings).checkpoint()
+
+
 def _star(spark: SparkSession, folder: str) -> Star:
-    return build_star(read_delivery_tables(spark, folder))
+    d = read_delivery_tables(spark, folder)
+    return build_star(d, _deduped(spark, d))
 
 
 # --- reports ---------------------------------------------------------------
@@ -151,7 +160,7 @@ def posting_lifetime_by_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_drift(spark: SparkSession, folder: str) -> DataFrame:
     d = read_delivery_tables(spark, folder)
-    deduped = D.dedup_latest(d.postings)
+    deduped = _deduped(spark, d)
     return V.label_drift(deduped, DIM.posting_dimensions(deduped))
 
 
