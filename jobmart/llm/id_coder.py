@@ -16,7 +16,7 @@ import zlib
 import numpy as np
 
 IDS = 1 << 16
-LANES = 4096
+LANES = 8192
 #: Ids in a lane, at least, unless the block is smaller.
 SHORTEST_LANE = 256
 
@@ -81,7 +81,7 @@ class _Model:
             old = sure[at]
             follow[at] = np.where(old == 0, x, follow[at])
             sure[at] = np.where(hit, np.minimum(old + 1, 3), np.where(old == 0, 1, old - 1))
-        self.count += np.bincount(x, minlength=IDS)
+        np.add.at(self.count, x, 1)
         self.before, self.last = self.last, x
         self.steps += 1
         if self.steps & (self.steps - 1) == 0 or self.steps % 64 == 0:
@@ -105,7 +105,7 @@ def encode(ids: np.ndarray) -> bytes:
     steps = -(-n // lanes)
     table = np.zeros(lanes * steps, np.int64)
     table[:n] = ids
-    table = table.reshape(lanes, steps)
+    table = np.ascontiguousarray(table.reshape(lanes, steps).T)
     model = _Model(lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     out, size = np.zeros((lanes, steps * 2 + 8), np.uint16), np.zeros(lanes, np.int64)
@@ -117,7 +117,7 @@ def encode(ids: np.ndarray) -> bytes:
         span[lane] <<= _SHIFT
 
     for t in range(steps):
-        x = table[:, t]
+        x = table[t]
         model.predict()
         start, width = model.interval(x)
         span //= np.uint64(_WEIGHTS * _TOTAL)
@@ -139,7 +139,7 @@ def decode(data: bytes) -> np.ndarray:
     size = np.frombuffer(data, "<u4", lanes, 12).astype(np.int64)
     words = np.append(np.frombuffer(data, "<u2", offset=12 + 4 * lanes), np.zeros(4, "<u2")).astype(np.uint64)
     steps = -(-n // lanes)
-    table = np.zeros((lanes, steps), np.int64)
+    table = np.zeros((steps, lanes), np.int64)
     model = _Model(lanes)
     low, span, code = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64), np.zeros(lanes, np.uint64)
     at = np.cumsum(size) - size
@@ -159,9 +159,9 @@ def decode(data: bytes) -> np.ndarray:
             at[lane] += 1
             low[lane] <<= _SHIFT
             span[lane] <<= _SHIFT
-        table[:, t] = x
+        table[t] = x
         model.update(x)
-    ids = table.reshape(-1)[:n].astype(np.uint16)
+    ids = table.T.reshape(-1)[:n].astype(np.uint16)
     if zlib.crc32(ids.astype("<u2")) != checksum:
         raise ValueError("checksum of a block of token ids differs")
     return ids

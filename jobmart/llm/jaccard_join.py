@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,7 +134,7 @@ def _spread(parts: int):
         kept = table.column("kept")
         for b in table.filter(kept).to_batches():
             yield b
-        own = table.filter(pa.compute.invert(kept)).to_batches()
+        own = table.filter(pc.invert(kept)).to_batches()
         if not own:
             return
         shingle, text, size, _ = _flat(own)
@@ -200,10 +201,6 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
     return by_part(spread, parts, _prefixes, SHARED)
 
 
-def _near(a: str, b: str) -> F.Column:
-    return F.expr(f"5 * least({a}, {b}) >= 4 * greatest({a}, {b})")
-
-
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of the pairs (a, b) those whose whole sets are at least 80 % alike."""
     left = sets.select(F.col("text").alias("a"), F.col("size").alias("na"), F.col("shared").alias("sa"))
@@ -217,38 +214,59 @@ def text_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between different texts; they connect exactly the texts
     that all links would connect."""
     groups = (sets.groupBy("size", "prefix").agg(F.min("text").alias("head")))
-    members = (sets.select("text", "size", "prefix").join(groups, ["size", "prefix"])
-               .select("text", "head", "size", "prefix").checkpoint())
-    index = (members.where("text = head")
-             .select("head", "size", F.posexplode("prefix").alias("place", "shingle"),
-                     F.size("prefix").alias("n_prefix")))
+    members = (sets.select("text", "size", "prefix", F.size("shared").alias("n_shared"))
+               .join(groups, ["size", "prefix"])
+               .select("text", "head", "size", "prefix", "n_shared").checkpoint())
     # The place among all shingles of the text, unshared ones first.
-    index = index.select("shingle", "head", "size",
-                         F.expr("size - (4 * size + 4) div 5 + 1 - n_prefix + place").alias("place")).checkpoint()
-    first = index.groupBy("shingle").agg(F.min(F.struct("head", "size")).alias("first"), F.count("*").alias("n"))
+    index = (members.where("text = head")
+             .select("head", "size", "n_shared", F.posexplode("prefix").alias("place", "shingle"),
+                     F.size("prefix").alias("n_prefix"))
+             .select("shingle", "head", "size", "n_shared",
+                     F.expr("size - (4 * size + 4) div 5 + 1 - n_prefix + place").alias("place")).checkpoint())
+    # The text with the fewest shingles of its own is nearest to all others.
+    first = (index.groupBy("shingle").agg(
+        F.min(F.struct(F.expr("(size - n_shared) / size"), F.expr("-size"), "head", "size", "n_shared")).alias("first"),
+        F.count("*").alias("n")))
     hubs = (index.join(first.where("n > 1"), "shingle")
             .select(F.col("first.head").alias("a"), F.col("head").alias("b"),
-                    F.col("first.size").alias("na"), F.col("size").alias("nb")))
-    pairs = (hubs.where("a != b").where(_near("na", "nb")).select("a", "b")
+                    F.col("first.size").alias("na"), F.col("size").alias("nb"),
+                    F.least("n_shared", "first.n_shared").alias("most")))
+    pairs = (hubs.where("a != b and 9 * most >= 4 * (na + nb)").select("a", "b")
              .unionByName(members.where("text != head").select(F.col("head").alias("a"), F.col("text").alias("b")))
              .distinct())
     links = verified(pairs, sets).checkpoint()
-    joined = connected_components(links)
+    # Components that meet under a shingle are tried by their nearest texts, then by all.
+    for nearest in (True, False):
+        pairs = open_pairs(members, index, connected_components(links), nearest)
+        links = links.unionByName(verified(pairs, sets)).checkpoint()
+    return links
+
 
-    # What is left: pairs of texts in different components.
+def open_pairs(members: DataFrame, index: DataFrame, joined: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs of texts (a, b) in different components that share a prefix
+    shingle and could be 80 % alike by their sizes, shared shingles and
+    places; with nearest only one text of a component under each shingle."""
     own = (members.join(joined, members.text == joined.node, "left")
            .select("text", "head", F.coalesce("component", "text").alias("component")))
-    cells = (index.join(own, "head").select("shingle", "text", "component", "size", "place")).checkpoint()
+    least = index.groupBy("shingle").agg(F.min("size").alias("least"), F.count("*").alias("n"))
+    # A text whose shared shingles are too few for the smallest partner has no link here.
+    cells = (index.join(least, "shingle")
+             .where("9 * n_shared >= 4 * (size + greatest(least, (4 * size + 4) div 5))")
+             .join(own, "head").select("shingle", "text", "component", "size", "n_shared", "place").checkpoint())
+    if nearest:
+        best = F.min(F.struct(F.expr("(size - n_shared) / size"), F.expr("-size"), "text", "size", "n_shared", "place"))
+        cells = cells.groupBy("shingle", "component").agg(best.alias("best")).select(
+            "shingle", "component", "best.text", "best.size", "best.n_shared", "best.place").checkpoint()
     met = cells.select("shingle", "component").distinct()
     two = (met.alias("x").join(met.alias("y"), "shingle").where("x.component < y.component")
            .select("shingle", F.col("x.component").alias("ca"), F.col("y.component").alias("cb")))
     side = lambda s: cells.select("shingle", F.col("component").alias(f"c{s}"), F.col("text").alias(s),
-                                  F.col("size").alias(f"n{s}"), F.col("place").alias(f"p{s}"))
-    rest = (two.join(side("a"), ["shingle", "ca"]).join(side("b"), ["shingle", "cb"])
-            .where(_near("na", "nb"))
-            .where("9 * (least(pa, pb) + least(na - pa, nb - pb)) >= 4 * (na + nb)")
+                                  F.col("size").alias(f"n{s}"), F.col("place").alias(f"p{s}"),
+                                  F.expr(f"place - size + n_shared as q{s}"))
+    return (two.join(side("a"), ["shingle", "ca"]).join(side("b"), ["shingle", "cb"])
+            .where("5 * least(na, nb) >= 4 * greatest(na, nb)")
+            .where("9 * (least(qa, qb) + least(na - pa, nb - pb)) >= 4 * (na + nb)")
             .select("a", "b").distinct())
-    return links.unionByName(verified(rest, sets))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
