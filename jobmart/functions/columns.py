@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Integer text: optional surrounding blanks, then at most 18 digits (fits a long).
-_INT_PATTERN = r"^\s*[0-9]{1,18}\s*$"
+# Integer text: digits between optional white space.
+_INT_PATTERN = r"^\s*[0-9]+\s*$"
+WHITE_SPACE = " \t\n\r\v\f"
 # Decimal text with '.' as separator: '24123.50', '7', '.5', '12.'.
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -21,7 +22,7 @@ def as_col(c: str | Column) -> Column:
 
 def clean_text(c: str | Column) -> Column:
     """Postings and companies text: trimmed; empty and the literal 'NA' become null."""
-    t = F.trim(as_col(c))
+    t = F.trim(as_col(c), F.lit(WHITE_SPACE))
     return F.when((t == "") | (t == "NA"), F.lit(None).cast("string")).otherwise(t)
 
 
@@ -32,9 +33,9 @@ def blank_to_null(c: str | Column) -> Column:
 
 
 def parse_int(c: str | Column) -> Column:
-    """Text read as an integer; null when null or not an integer."""
+    """Text read as a 64-bit integer; null when null or no such integer."""
     v = as_col(c)
-    return F.when(v.rlike(_INT_PATTERN), F.trim(v).cast("long"))
+    return F.when(v.rlike(_INT_PATTERN), F.trim(v, F.lit(WHITE_SPACE)).try_cast("long"))
 
 
 def parse_decimal(c: str | Column) -> Column:

@@ -37,7 +37,12 @@ def build_dimension(deduped: DataFrame, spec: S.DimensionSpec) -> DataFrame:
     from the key's first row in load order."""
     first = F.min(F.struct(_posting_order().alias("o"),
                            F.struct(*spec.attributes).alias("v"))).alias("_first")
-    return (deduped.where(F.col(spec.key).isNotNull())
+    # Rows that differ in position only are reduced by a hash aggregate, so
+    # the ordered minimum sorts few rows.
+    rows = (deduped.where(F.col(spec.key).isNotNull())
+            .groupBy(spec.key, *spec.attributes, "snapshot_id", *S.GRAB_PARTS)
+            .agg(F.min("_row").alias("_row")))
+    return (rows
             .groupBy(spec.key).agg(first)
             .select(spec.key, *[F.col(f"_first.v.{a}").alias(a) for a in spec.attributes]))
 
@@ -62,7 +67,8 @@ def dim_esco_skill(skills: DataFrame) -> DataFrame:
     shuffle, which carries just the earliest snapshot's rows."""
     key, props = S.SKILL_KEY, S.SKILL_PROPERTIES
     rows = skills.where(F.col(key).isNotNull()).select(key, "snapshot_id", *props)
-    first = (rows.groupBy(key).agg(F.min(load_order("snapshot_id")).alias("_first"))
+    first = (rows.select(key, "snapshot_id").distinct()
+             .groupBy(key).agg(F.min(load_order("snapshot_id")).alias("_first"))
              .select(key, F.col("_first.s").alias("snapshot_id")))
     return (rows.join(first, [key, "snapshot_id"], "left_semi")
             .groupBy(key).agg(*[F.max(c).alias(c) for c in props]))
@@ -92,6 +98,6 @@ def key_first_snapshots(deduped: DataFrame, skills: DataFrame) -> DataFrame:
                   .select("snapshot_id", F.lit(S.SKILL_DIMENSION.name).alias("dimension"),
                           F.col(S.SKILL_KEY).alias("key_value")))
     first = F.min(load_order("snapshot_id")).alias("_first")
-    return (posting_keys.unionByName(skill_keys)
+    return (posting_keys.unionByName(skill_keys).distinct()
             .groupBy("dimension", "key_value").agg(first)
             .select("dimension", "key_value", F.col("_first.s").alias("first_snapshot_id")))

@@ -89,10 +89,14 @@ def snapshot_load_stats(postings: DataFrame, fact_postings: DataFrame,
     null when it may load) and the post-dedup counts its catalog row records
     (``n_postings``: distinct ads, ``n_skills``: skill facts)."""
     failures = snapshot_failures(postings, fact_postings, fact_skills)
-    n_post = fact_postings.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("n_postings"))
+    repeated = F.when(~F.col("passes"), F.format_string(
+        "%d posting(s) repeat an ad", F.col("n_post") - F.col("n_post_unique")))
+    n_post = check_unique_postings(fact_postings).select(
+        "snapshot_id", F.col("n_post").alias("n_postings"), repeated.alias("repeated"))
     n_skill = fact_skills.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("n_skills"))
     return (failures.join(n_post, "snapshot_id", "left").join(n_skill, "snapshot_id", "left")
-            .select("snapshot_id", "error",
+            .select("snapshot_id",
+                    F.nullif(F.concat_ws("; ", "error", "repeated"), F.lit("")).alias("error"),
                     F.coalesce("n_postings", F.lit(0).cast("long")).alias("n_postings"),
                     F.coalesce("n_skills", F.lit(0).cast("long")).alias("n_skills")))
 

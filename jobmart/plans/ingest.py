@@ -107,46 +107,36 @@ def ingest_directory(store: Warehouse, deliveries: Deliveries, snapshots: list[s
     ``error``); counts are set for ingested snapshots only.  A failure never
     stops the other snapshots, and leaves the store unchanged for itself."""
     spark = store.spark
-    pre_staged = None
-    try:
-        if snapshots is None:
-            if deliveries.decoded_on_read:
-                # Decode once: finding the ids must not decode every archive
-                # a second time.
-                pre_staged = f"{store.root}/_staging/{uuid.uuid4().hex}"
-                deliveries = deliveries.staged(pre_staged)
-            snapshots = delivered_snapshot_ids(deliveries)
-        requested = sorted(set(snapshots), key=load_order_key)
-        if not requested:
-            return _summary(spark, [])
-
-        known = {r.snapshot_id for r in store.catalog().select("snapshot_id").collect()}
-        outcome: dict[str, tuple] = {}
-        to_load = []
-        for sid in requested:
-            if not is_valid_snapshot_id(sid):
-                outcome[sid] = (sid, "failed", "snapshot_id does not match <REGION>_<YYYY>_<M>",
-                                None, None)
-            elif sid in known and not overwrite:
-                outcome[sid] = (sid, "skipped", None, None, None)
-            else:
-                to_load.append(sid)
-
-        if to_load:
-            outcome.update(_load(store, deliveries.only(to_load), to_load, engine_version))
-        return _summary(spark, [outcome[s] for s in requested])
-    finally:
-        if pre_staged is not None:
-            _remove_own_folder(spark, pre_staged)
+    if snapshots is None:
+        snapshots = delivered_snapshot_ids(deliveries)
+    requested = sorted(set(snapshots), key=load_order_key)
+    if not requested:
+        return _summary(spark, [])
+
+    known = {r.snapshot_id for r in store.catalog().select("snapshot_id").collect()}
+    outcome: dict[str, tuple] = {}
+    to_load = []
+    for sid in requested:
+        if not is_valid_snapshot_id(sid):
+            outcome[sid] = (sid, "failed", "snapshot_id does not match <REGION>_<YYYY>_<M>",
+                            None, None)
+        elif sid in known and not overwrite:
+            outcome[sid] = (sid, "skipped", None, None, None)
+        else:
+            to_load.append(sid)
+
+    if to_load:
+        outcome.update(_load(store, deliveries.only(to_load), to_load, engine_version))
+    return _summary(spark, [outcome[s] for s in requested])
 
 
 def delivered_snapshot_ids(deliveries: Deliveries) -> list[str]:
-    """Snapshots with postings rows or with an archive that failed to
-    decode, so a corrupt postings archive is reported rather than skipped.
-    One row per snapshot reaches the driver."""
-    ids = deliveries.postings.select("snapshot_id")
-    if deliveries.errors is not None:
-        ids = ids.unionByName(deliveries.errors.select("snapshot_id"))
+    """Snapshots with postings rows or, for files that are decoded on read,
+    with any file in the listing, so nothing is decoded to find them and an
+    incomplete delivery is reported rather than skipped.  One row per
+    snapshot reaches the driver."""
+    files = deliveries.postings if deliveries.archives is None else deliveries.archives
+    ids = files.select("snapshot_id")
     return [r.snapshot_id for r in ids.distinct().collect() if r.snapshot_id is not None]
 
 
@@ -156,7 +146,7 @@ def _load(store: Warehouse, d: Deliveries, to_load: list[str],
     load_id = uuid.uuid4().hex
     staging = f"{store.root}/_staging/{load_id}"
     try:
-        if d.decoded_on_read:
+        if d.archives is not None:
             d = d.staged(f"{staging}/decoded")
         # Stage once: both are reread by validation, the writes and the dimensions.
         # The company is attached while the deduplicated rows are still
@@ -205,16 +195,13 @@ def _load(store: Warehouse, d: Deliveries, to_load: list[str],
         _run_together(writes)
 
         # Catalog last: one row per loaded snapshot, counts from the staged facts.
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = []
         for sid in good:
-            region, year, month = sid.split("_")
             st = stats.get(sid)
             n_p, n_s = (st.n_postings, st.n_skills) if st is not None else (0, 0)
-            rows.append((sid, region, int(year), int(month), now, n_p, n_s,
-                         f"{sid}_postings.zip", f"{sid}_skills.zip", engine_version, load_id))
             out[sid] = (sid, "ingested", None, n_p, n_s)
-        store.append_catalog(spark.createDataFrame(rows, Warehouse.stored_schema("dim_snapshot")))
+        loaded = spark.createDataFrame([(sid,) for sid in good], "snapshot_id string")
+        store.append_catalog(catalog_rows(fp.where(keep), fs.where(keep), loaded,
+                                          dt.datetime.now(dt.timezone.utc), load_id, engine_version))
         return out
     finally:
         _remove_own_folder(spark, staging)

@@ -38,6 +38,13 @@ def _deduped(spark: SparkSession, deliveries) -> DataFrame:
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
+    """The star over the delivery tables, lazily: a job reads only the
+    columns and snapshots it uses."""
+    return build_star(read_delivery_tables(spark, folder))
+
+
+def _staged_star(spark: SparkSession, folder: str) -> Star:
+    """For jobs that need the fact and most dimensions together."""
     d = read_delivery_tables(spark, folder)
     return build_star(d, _deduped(spark, d))
 
@@ -244,7 +251,7 @@ def check_orphan_skills(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return V.check_keys(_star(spark, folder).tables(), V.star_keys())
+    return V.check_keys(_staged_star(spark, folder).tables(), V.star_keys())
 
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,7 +302,7 @@ def filter_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_skills(spark: SparkSession, folder: str) -> DataFrame:
-    return RD.filter_skills(_star(spark, folder).fact_skills,
+    return RD.filter_skills(F_.fact_skills(read_delivery_tables(spark, folder).skills),
                             snapshots=["ITQ1_2025_2", "ITR1_2025_10"])
 
 
@@ -311,7 +318,7 @@ def skills_with_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_postings(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _staged_star(spark, folder)
     return W.wide_postings(s.fact_postings, s.dimensions)
 
 
@@ -325,21 +332,21 @@ def companies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sorted_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _staged_star(spark, folder)
     return (W.sorted_by_id(W.wide_postings(s.fact_postings, s.dimensions))
             .select("general_id", "snapshot_id"))
 
 
 def normalised_export(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the three export tables for region ITQ1 in 2025."""
-    s = _star(spark, folder)
+    s = _staged_star(spark, folder)
     return W.normalised_export(s, region_code=["ITQ1"], years=[2025]).counts()
 
 
 def star_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Registers every star table as a view and answers an analyst's SQL
     question over them: postings and skill rows per macro sector."""
-    views = register_views(spark, _star(spark, folder))
+    views = register_views(spark, _staged_star(spark, folder))
     return spark.sql(f"""
         SELECT ds.idmacro_sector, COUNT(DISTINCT fp.snapshot_id, fp.general_id) AS n_postings,
                COUNT(fs.idescoskill_level_3) AS n_skill_rows

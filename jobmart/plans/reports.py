@@ -152,12 +152,12 @@ def top_skills_for_occupation(fact_postings: DataFrame, fact_skills: DataFrame,
                               occupation: str | DataFrame, k: int = 20) -> DataFrame:
     """The k skills with most rows among postings of one level-4 occupation.
 
-    ``occupation`` is a code, or a one-row DataFrame holding it (for example
-    :func:`first_top_occupation`), which keeps the whole report lazy."""
+    ``occupation`` is a code, or a DataFrame holding it (for example
+    :func:`first_top_occupation`), which keeps the whole report lazy; with
+    several codes their postings count together."""
     posts = _occupation_of_postings(fact_postings, dim_esco_occupation)
     if isinstance(occupation, DataFrame):
-        posts = posts.join(F.broadcast(occupation.select("idesco_level_4").limit(1)),
-                           "idesco_level_4", "left_semi")
+        posts = posts.join(occupation.select("idesco_level_4"), "idesco_level_4", "left_semi")
     else:
         posts = posts.where(F.col("idesco_level_4") == occupation)
     counts = (fact_skills.select(*KEYS, S.SKILL_KEY)

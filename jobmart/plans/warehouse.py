@@ -63,10 +63,9 @@ class Warehouse:
         return {d.name: d for d in S.ALL_DIMENSIONS}[table].schema
 
     TABLES = ["fact_postings", "fact_skills", *[d.name for d in S.ALL_DIMENSIONS], "dim_snapshot"]
-    # The catalog holds one small row per snapshot and run, so it is not
-    # partitioned: each run appends one file, and reading it lists one folder.
     PARTITIONS = {"fact_postings": ["snapshot_id", "load_id"],
-                  "fact_skills": ["snapshot_id", "load_id"]}
+                  "fact_skills": ["snapshot_id", "load_id"],
+                  "dim_snapshot": ["snapshot_id"]}
 
     # -- creation ------------------------------------------------------------
 
@@ -156,4 +155,5 @@ class Warehouse:
         cols = [*S.CATALOG_COLUMNS, "load_id"]
         if "load_id" not in rows.columns:
             rows = rows.withColumn("load_id", F.lit(None).cast("string"))
-        rows.select(*cols).coalesce(1).write.mode("append").parquet(self.path("dim_snapshot"))
+        (rows.select(*cols).coalesce(1).write.mode("append")
+         .partitionBy(*self.PARTITIONS["dim_snapshot"]).parquet(self.path("dim_snapshot")))

@@ -26,8 +26,9 @@ def numeric_id(c: str = "general_id") -> Column:
     """The ad id as a 64-bit integer; a non-numeric id stops the job with an
     error naming it."""
     v = F.col(c)
+    whole = F.when(v.rlike("^-?[0-9]+$"), v.try_cast("long"))
     return (F.when(v.isNull(), F.lit(None).cast("long"))
-            .when(v.rlike(r"^-?[0-9]{1,18}$"), v.cast("long"))
+            .when(whole.isNotNull(), whole)
             .otherwise(F.raise_error(F.concat(F.lit("non-numeric general_id: "), v)))
             .cast("long"))
 

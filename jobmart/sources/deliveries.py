@@ -34,33 +34,32 @@ class Deliveries:
     postings: DataFrame
     companies: DataFrame
     skills: DataFrame
-    # Per-archive decode errors (snapshot_id, error); such snapshots fail.
+    # What is wrong with files (snapshot_id, error); such snapshots fail.
     errors: DataFrame | None = None
-    # True when every read decodes the files again (zipped CSV): a load
-    # then stages the decoded rows once before using them.
-    decoded_on_read: bool = False
+    # The listing of files that every read decodes again (zipped CSV): a load
+    # picks its snapshots there and stages the decoded rows once.
+    archives: DataFrame | None = None
 
     def only(self, snapshot_ids: list[str]) -> "Deliveries":
         """The same deliveries restricted to some snapshots (pruned at the scan)."""
         keep = F.col("snapshot_id").isin(list(snapshot_ids))
+        if self.archives is not None:
+            from jobmart.sources.zipcsv import scan_deliveries
+            return scan_deliveries(self.archives.where(keep))
         errors = None if self.errors is None else self.errors.where(keep)
         return Deliveries(self.postings.where(keep), self.companies.where(keep),
-                          self.skills.where(keep), errors, self.decoded_on_read)
+                          self.skills.where(keep), errors)
 
     def staged(self, folder: str) -> "Deliveries":
-        """Writes the decoded rows under ``folder`` as Parquet once and
-        returns deliveries reading them back (columnar, prunable)."""
-        spark = self.postings.sparkSession
-        out = {}
-        for name, df in [("postings", self.postings), ("companies", self.companies),
-                         ("skills", self.skills)]:
-            df.write.parquet(f"{folder}/{name}")
-            out[name] = spark.read.parquet(f"{folder}/{name}")
-        errors = None
-        if self.errors is not None:
-            self.errors.write.parquet(f"{folder}/errors")
-            errors = spark.read.parquet(f"{folder}/errors")
-        return Deliveries(out["postings"], out["companies"], out["skills"], errors, False)
+        """Decodes every listed file once, writes the rows under ``folder`` as
+        Parquet and returns deliveries reading them back (columnar, prunable)."""
+        from jobmart.sources.zipcsv import decode_kinds, decoded_deliveries
+
+        spark, stored = self.postings.sparkSession, {}
+        for kind, rows in decode_kinds(self.archives).items():
+            rows.write.parquet(f"{folder}/{kind}")
+            stored[kind] = spark.read.parquet(f"{folder}/{kind}")
+        return decoded_deliveries(self.archives, stored)
 
 
 def _by_name(df: DataFrame) -> dict[str, str]:

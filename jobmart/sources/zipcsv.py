@@ -19,6 +19,7 @@ rows, which Spark's CSV source does not (it binds later files by position).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ ARCHIVE_COLUMNS = {
     "postings_raw": ["general_id", "companyname"],
     "skills": ["general_id", "year_grab_date", "month_grab_date", *S.SKILL_SOURCE_COLUMNS],
 }
+REQUIRED_COLUMNS = {"postings": S.POSTINGS_REQUIRED, "postings_raw": S.COMPANIES_REQUIRED,
+                    "skills": ["general_id", "IDESCOSKILL_LEVEL_3"]}
 
 BLOCK_SIZE = 8 << 20
 
@@ -59,12 +62,25 @@ def _open(path: str):
     return fs.open_input_file(inner)
 
 
-def decode_archive(path: str, snapshot_id: str, columns: list[str],
-                   delimiter: str = ",") -> Iterator:
+def _file_names(header: list[str], columns: list[str], any_case: bool) -> dict[str, str]:
+    """The header's name for each of the columns it has."""
+    if not any_case:
+        return {c: c for c in columns if c in header}
+    names = {h.lower(): h for h in reversed(header)}
+    return {c: names[c.lower()] for c in columns if c.lower() in names}
+
+
+def decode_archive(path: str, snapshot_id: str, columns: list[str], delimiter: str = ",",
+                   required: list[str] = (), any_case: bool = False,
+                   block_size: int = BLOCK_SIZE) -> Iterator:
     """Record batches of one archive: snapshot_id, _row, the requested
-    columns (by header name, absent ones null; empty fields null) and error."""
+    columns (by header name, absent ones null; empty fields null) and error.
+
+    A file without one of the required columns gives an error naming it.
+    any_case binds headers regardless of case."""
     import zipfile
 
+    import numpy as np
     import pyarrow as pa
     import pyarrow.csv as pacsv
 
@@ -77,44 +93,65 @@ def decode_archive(path: str, snapshot_id: str, columns: list[str],
         arrays += [pa.array([message])]
         return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
-    try:
-        raw = _open(path)
-    except Exception as exc:
-        yield error_batch(f"cannot open {path}: {exc}")
-        return
-    def rows(stream):
-        reader = pacsv.open_csv(
+    def reader(stream, size: int, names: list[str] = ()):
+        return pacsv.open_csv(
             stream,
-            read_options=pacsv.ReadOptions(block_size=BLOCK_SIZE),
+            read_options=pacsv.ReadOptions(block_size=size),
             parse_options=pacsv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
             convert_options=pacsv.ConvertOptions(
-                column_types={c: pa.string() for c in columns},
-                include_columns=columns, include_missing_columns=True,
+                column_types={n: pa.string() for n in names}, include_columns=list(names),
                 strings_can_be_null=True, null_values=[""]))
-        offset = 0
-        for batch in reader:
-            n = batch.num_rows
-            arrays = [pa.array([snapshot_id] * n, pa.string()),
-                      pa.array(range(offset + 1, offset + n + 1), pa.int64())]
-            arrays += [batch.column(c).cast(pa.string()) for c in columns]
-            arrays += [pa.nulls(n, pa.string())]
-            offset += n
-            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-    with raw:
-        try:
-            if not path.lower().endswith(".zip"):
-                yield from rows(raw)
+
+    def retried(open_stream, read):
+        """read(stream, block size); a row longer than a block doubles it."""
+        size = block_size
+        while True:
+            try:
+                with open_stream() as stream:
+                    yield from read(stream, size)
                 return
+            except pa.ArrowInvalid as exc:
+                if "straddling" not in str(exc) or size >= 1 << 30:
+                    raise
+                size *= 2
+
+    def rows(open_stream):
+        header = next(retried(open_stream, lambda stream, size: iter([reader(stream, size).schema.names])))
+        names = _file_names(header, columns, any_case)
+        missing = [c for c in required if c not in names]
+        if missing:
+            yield error_batch(f"{path}: lacks required column(s) {', '.join(missing)}")
+            return
+        done = 0
+
+        def batches(stream, size: int):
+            nonlocal done
+            at = 0
+            for batch in reader(stream, size, list(names.values())):
+                fresh = batch.slice(max(0, done - at))  # earlier rows came before a retry
+                at += batch.num_rows
+                n = fresh.num_rows
+                if n:
+                    arrays = [pa.array([snapshot_id] * n, pa.string()), pa.array(np.arange(at - n + 1, at + 1))]
+                    arrays += [fresh.column(names[c]) if c in names else pa.nulls(n, pa.string()) for c in columns]
+                    done = at
+                    yield pa.RecordBatch.from_arrays(arrays + [pa.nulls(n, pa.string())], schema=schema)
+
+        yield from retried(open_stream, batches)
+
+    try:
+        if not path.lower().endswith(".zip"):
+            yield from rows(lambda: _open(path))
+            return
+        with _open(path) as raw:
             archive = zipfile.ZipFile(raw)
             entries = [i for i in archive.infolist() if not i.is_dir()]
             if len(entries) != 1:
                 yield error_batch(f"{path}: expected one CSV entry, found {len(entries)}")
                 return
-            with archive.open(entries[0]) as stream:
-                yield from rows(stream)
-        except Exception as exc:
-            yield error_batch(f"{path}: {type(exc).__name__}: {exc}")
+            yield from rows(lambda: archive.open(entries[0]))
+    except Exception as exc:
+        yield error_batch(f"{path}: {type(exc).__name__}: {exc}")
 
 
 def ship_to_workers() -> None:
@@ -127,7 +164,8 @@ def ship_to_workers() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def scan_zip_csv(archives: DataFrame, columns: list[str], delimiter: str = ",") -> DataFrame:
+def scan_zip_csv(archives: DataFrame, columns: list[str], delimiter: str = ",",
+                 required: list[str] = (), any_case: bool = False) -> DataFrame:
     """Decoded rows of every archive listed in ``archives`` (columns
     ``path``, ``snapshot_id``), one archive per task."""
     ship_to_workers()
@@ -139,24 +177,43 @@ def scan_zip_csv(archives: DataFrame, columns: list[str], delimiter: str = ",")
         for batch in batches:
             for path, sid in zip(batch.column("path").to_pylist(),
                                  batch.column("snapshot_id").to_pylist()):
-                yield from decode_archive(path, sid, cols, delimiter)
+                yield from decode_archive(path, sid, cols, delimiter, required, any_case)
 
     return paths.mapInArrow(decode, output_schema(cols))
 
 
-def scan_deliveries(archives: DataFrame) -> Deliveries:
-    """The three delivery files of the listed archives (``path``,
-    ``snapshot_id``, ``kind``), read by column name.  Archive errors are kept
-    in ``Deliveries.errors`` so the load fails those snapshots."""
-    decoded = {kind: scan_zip_csv(archives.where(F.col("kind") == kind), cols)
-               for kind, cols in ARCHIVE_COLUMNS.items()}
-    errors = None
+def decode_kinds(archives: DataFrame) -> dict[str, DataFrame]:
+    """The decoded rows of each kind of listed file; skills headers bind
+    regardless of case."""
+    return {kind: scan_zip_csv(archives.where(F.col("kind") == kind), columns,
+                               required=REQUIRED_COLUMNS[kind], any_case=kind == "skills")
+            for kind, columns in ARCHIVE_COLUMNS.items()}
+
+
+def missing_archives(archives: DataFrame) -> DataFrame:
+    """Per snapshot that lacks one of the three kinds, an error naming them."""
+    kinds = F.array(*[F.lit(k) for k in sorted(ARCHIVE_COLUMNS)])
+    absent = (archives.groupBy("snapshot_id")
+              .agg(F.array_except(kinds, F.collect_set("kind")).alias("absent")))
+    return absent.where(F.size("absent") > 0).select(
+        "snapshot_id", F.concat(F.lit("missing archive(s): "), F.array_join("absent", ", ")).alias("error"))
+
+
+def decoded_deliveries(archives: DataFrame, decoded: dict[str, DataFrame]) -> Deliveries:
+    """Deliveries from decoded rows; what is wrong with files is in errors."""
+    errors = missing_archives(archives)
     for df in decoded.values():
-        e = df.where(F.col("error").isNotNull()).select("snapshot_id", "error")
-        errors = e if errors is None else errors.unionByName(e)
+        errors = errors.unionByName(df.where(F.col("error").isNotNull()).select("snapshot_id", "error"))
     ok = {k: df.where(F.col("error").isNull()) for k, df in decoded.items()}
     return Deliveries(read_postings(ok["postings"]), read_companies(ok["postings_raw"]),
-                      read_skills(ok["skills"]), errors=errors, decoded_on_read=True)
+                      read_skills(ok["skills"]), errors)
+
+
+def scan_deliveries(archives: DataFrame) -> Deliveries:
+    """The three delivery files of the listed archives (``path``,
+    ``snapshot_id``, ``kind``), read by column name.  A snapshot fails to load
+    when a file is missing, unreadable or lacks a required column."""
+    return replace(decoded_deliveries(archives, decode_kinds(archives)), archives=archives)
 
 
 def archive_listing(spark: SparkSession, folder: str) -> DataFrame:

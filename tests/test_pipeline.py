@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import company, deliveries, posting, skill
+from jobmart import schema as S
 from jobmart.plans import manifest as M
 from jobmart.plans.ingest import SnapshotError, ingest_directory, ingest_snapshot, serial_load
 from jobmart.plans.sync import sync, totals, with_totals
@@ -314,3 +315,33 @@ def test_stream_ingests_once_when_third_archive_lands(spark, tmp_path):
     assert store.catalog_history().count() == 2
 
 
+
+
+POSTINGS_HEADER = "general_id," + ",".join(S.GRAB_PARTS + S.EXPIRE_PARTS)
+
+
+@pytest.mark.parametrize("change, error", [
+    ({}, None),
+    ({"skills": "general_id,idescoskill_level_3\n1,K1\n"}, None),
+    ({"skills": None}, "missing archive(s): skills"),
+    ({"postings_raw": "general_id,title\n1,x\n"}, "companyname"),
+    ({"postings": POSTINGS_HEADER.replace("day_grab_date", "other") + "\n1,2025,1,3,2025,2,3\n"}, "day_grab_date"),
+])
+def test_incomplete_archives_fail_their_snapshot(spark, tmp_path, change, error):
+    files = {"postings": POSTINGS_HEADER + "\n1,2025,1,3,2025,2,3\n", "postings_raw": CSV,
+             "skills": "IDESCOSKILL_LEVEL_3,GENERAL_ID\nK1,1\n"} | change
+    for kind, text in files.items():
+        if text:
+            make_zip(tmp_path / f"{S1}_{kind}.zip", [("f.csv", text)])
+    from jobmart.sources.zipcsv import archive_listing
+    store = Warehouse.create(spark, str(tmp_path / "store"))
+    row = ingest_directory(store, scan_deliveries(archive_listing(spark, str(tmp_path)))).collect()[0]
+    assert row.status == ("failed" if error else "ingested")
+    assert error in row.error if error else row.n_skills == 1
+
+
+def test_rows_longer_than_a_block_decode(tmp_path):
+    from jobmart.sources.zipcsv import decode_archive
+    make_zip(tmp_path / "a.zip", [("f.csv", "a,b\n" + "1,x\n" * 500 + "2," + "y" * 9000 + "\n3,z\n")])
+    rows = [r for b in decode_archive(str(tmp_path / "a.zip"), S1, ["a", "b"], block_size=1000) for r in b.to_pylist()]
+    assert [r["_row"] for r in rows] == list(range(1, 503)) and [len(r["b"]) for r in rows[-2:]] == [9000, 1]
