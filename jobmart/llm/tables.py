@@ -9,8 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from jobmart.session import shared_dir
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder; also sees to it that checkpoints have a folder."""
+    shared_dir(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
