@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from jobmart.llm.words import Block, hash_spans, table
 
 #: Distinct pieces that a worker remembers, at most.
-REMEMBERED = 3_000_000
+REMEMBERED = 2_000_000
 
 _GAPS = ~table(" \n")
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])

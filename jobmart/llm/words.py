@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 BLOCK_DOCS = 1 << 16
 _SLICE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
