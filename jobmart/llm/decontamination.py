@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from jobmart.llm.tables import keep_rows, read_table
-from jobmart.llm.words import ALNUM, Block, blocks, hash_spans
+from jobmart.llm.words import ALNUM, BLOCK_DOCS, Block, blocks, hash_spans
 
 WINDOW = 10
 PART_BYTES = 16 << 20
@@ -31,9 +31,10 @@ _MATCHES = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int64()),
 
 
 class Suffixes:
-    """The suffixes of some benchmark items, ready to be looked up."""
+    """The suffixes of at most BLOCK_DOCS benchmark items, ready to be looked up."""
 
     def __init__(self, items: list[tuple[str, str]], window: int = WINDOW):
+        items = items or [("", "")]
         self.ids = [i for i, _ in items]
         block = next(blocks(pa.array([t for _, t in items], pa.string()), 1 << 60))
         starts, ends, bounds = block.spans(ALNUM)
@@ -131,7 +132,7 @@ def benchmark_parts(benchmark: DataFrame, part_bytes: int = PART_BYTES) -> Itera
         text = row["text"] or ""
         part.append(("" if row["item_id"] is None else str(row["item_id"]), text))
         size += len(text)
-        if size >= part_bytes:
+        if size >= part_bytes or len(part) == BLOCK_DOCS:
             yield Suffixes(part)
             part, size = [], 0
     if part:
