@@ -15,7 +15,8 @@ from jobmart.operators.dimensions import build_dimension, dim_esco_skill, key_fi
 from jobmart.operators.facts import fact_skills
 from jobmart.operators.validate import check_orphan_skills, snapshot_failures
 from jobmart.plans import reports as R
-from jobmart.plans.read import filter_postings, filter_skills, skills_with_postings
+from jobmart.plans.read import (filter_postings, filter_skills, list_snapshots, resolve_snapshots,
+                                skills_with_postings)
 from jobmart.plans.star import build_star
 from jobmart.plans.wide import wide_postings
 from jobmart.sources.deliveries import MissingColumnsError, read_postings
@@ -191,3 +192,24 @@ def test_malformed_snapshot_ids_come_last_in_load_order(spark):
     ])
     got = {r[S.SKILL_KEY]: r.escoskill_level_3 for r in dim_esco_skill(d.skills).collect()}
     assert got == {"K1": "from the valid snapshot"}
+
+
+def catalog(spark):
+    rows = [("ITQ1_2026_2", "ITQ1", 2026, 2), ("ITC4_2026_1", "ITC4", 2026, 1),
+            ("ITQ1_2025_12", "ITQ1", 2025, 12), ("ITQ1_2026_1", "ITQ1", 2026, 1)]
+    frame = spark.createDataFrame(rows, "snapshot_id string, region_code string, year int, month int")
+    return frame.selectExpr("*", "10L as n_postings", "20L as n_skills", "timestamp'2026-03-01' as ingested_at",
+                            "'p.zip' as source_zip_postings", "'s.zip' as source_zip_skills", "'1' as engine_version")
+
+
+def test_period_filters_apply_together(spark):
+    ids = lambda **filters: {r.snapshot_id for r in resolve_snapshots(catalog(spark), **filters).collect()}
+    assert ids() == {"ITQ1_2026_2", "ITC4_2026_1", "ITQ1_2025_12", "ITQ1_2026_1"}
+    assert ids(years=[2026], months=[1, 12]) == {"ITC4_2026_1", "ITQ1_2026_1"}
+    assert ids(snapshots=["ITQ1_2025_12", "unknown"], years=["2025"]) == {"ITQ1_2025_12"}
+    assert ids(years=[]) == set()
+
+
+def test_snapshots_are_listed_by_period_then_region(spark):
+    listed = [r.snapshot_id for r in list_snapshots(catalog(spark)).collect()]
+    assert listed == ["ITQ1_2025_12", "ITC4_2026_1", "ITQ1_2026_1", "ITQ1_2026_2"]
