@@ -21,6 +21,7 @@ from jobmart.plans import read as RD
 from jobmart.plans import reports as R
 from jobmart.plans import ingest as I
 from jobmart.plans import manifest as M
+from jobmart.plans import occupations as O
 from jobmart.plans import sync as SY
 from jobmart.plans import wide as W
 from jobmart.plans.warehouse import Warehouse
@@ -171,6 +172,32 @@ def snapshot_drift(spark: SparkSession, folder: str) -> DataFrame:
     return V.label_drift(deduped, DIM.posting_dimensions(deduped))
 
 
+def employer_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return O.employer_concentration(s.fact_postings, s.dim("dim_esco_occupation"), s.dim("dim_geography"))
+
+
+def regional_specialisation(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return O.regional_specialisation(s.fact_postings, s.dim("dim_esco_occupation"))
+
+
+def skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return O.skill_cooccurrence(F_.fact_skills(read_delivery_tables(spark, folder).skills))
+
+
+def related_occupations(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return O.related_occupations(s.fact_postings, s.fact_skills, s.dim("dim_esco_occupation"))
+
+
+def code_occupations(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    s = _star(spark, folder)
+    raw = spark.read.parquet(f"{folder.rstrip('/')}/posting_companies.parquet")
+    return O.code_occupations(s.fact_postings, s.dim("dim_esco_occupation"), O.posting_titles(raw))
+
+
 # --- readers and transforms ------------------------------------------------
 
 def read_postings(spark: SparkSession, folder: str) -> DataFrame:
