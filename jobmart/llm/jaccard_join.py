@@ -11,8 +11,9 @@ filters, and only then are members compared.
 Copies with equal shingle sets are one text from the start.  Within a large
 group of near copies not all pairs are compared: each is compared with the
 first of the group, and once linked they count as one component; only pairs
-between different components are compared further, so no link between
-components is lost.
+between different components are compared further, and only where their
+distances from the components' centres leave room for a link, so no link
+between components is lost.
 
 Sets and shingles are named by 64-bit hashes; two of n texts are confused with
 a chance of about n * n / 2**65.
@@ -201,13 +202,21 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
     return by_part(spread, parts, _prefixes, SHARED)
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of the pairs (a, b) those whose whole sets are at least 80 % alike."""
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with all their columns, na and nb, the sizes of the
+    whole sets, and both, how many shingles the two share."""
     left = sets.select(F.col("text").alias("a"), F.col("size").alias("na"), F.col("shared").alias("sa"))
     right = sets.select(F.col("text").alias("b"), F.col("size").alias("nb"), F.col("shared").alias("sb"))
-    both = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(left, "a").join(right, "b")
-            .where(100 * both >= 80 * (F.col("na") + F.col("nb") - both)).select("a", "b"))
+            .withColumn("both", F.size(F.array_intersect("sa", "sb"))).drop("sa", "sb"))
+
+
+#: The sets of a compared pair are at least 80 % alike.
+ALIKE = "100 * both >= 80 * (na + nb - both)"
+#: The Jaccard distance of a compared pair.
+DISTANCE = "1 - both / (na + nb - both)"
+#: The largest distance of a link, with room for rounding.
+REACH = 0.2 + 1e-9
 
 
 def text_links(sets: DataFrame) -> DataFrame:
@@ -234,39 +243,72 @@ def text_links(sets: DataFrame) -> DataFrame:
     pairs = (hubs.where("a != b and 9 * most >= 4 * (na + nb)").select("a", "b")
              .unionByName(members.where("text != head").select(F.col("head").alias("a"), F.col("text").alias("b")))
              .distinct())
-    links = verified(pairs, sets).checkpoint()
-    # Components that meet under a shingle are tried by their nearest texts, then by all.
-    for nearest in (True, False):
-        pairs = open_pairs(members, index, connected_components(links), nearest)
-        links = links.unionByName(verified(pairs, sets)).checkpoint()
-    return links
-
-
-def open_pairs(members: DataFrame, index: DataFrame, joined: DataFrame, nearest: bool) -> DataFrame:
-    """Pairs of texts (a, b) in different components that share a prefix
-    shingle and could be 80 % alike by their sizes, shared shingles and
-    places; with nearest only one text of a component under each shingle."""
+    links = compared(pairs, sets).where(ALIKE).select("a", "b").checkpoint()
+    return links.unionByName(links_between(sets, members, index, connected_components(links))).checkpoint()
+
+
+def links_between(sets: DataFrame, members: DataFrame, index: DataFrame, joined: DataFrame) -> DataFrame:
+    """The links (a, b) between texts of different components that are needed
+    to connect what all links would connect.
+
+    Jaccard distance obeys the triangle inequality.  Every text is compared
+    with the centre of its own component, and centres of components that meet
+    under a shingle with each other; texts of two components are compared only
+    where these distances leave room for a link."""
     own = (members.join(joined, members.text == joined.node, "left")
-           .select("text", "head", F.coalesce("component", "text").alias("component")))
-    least = index.groupBy("shingle").agg(F.min("size").alias("least"), F.count("*").alias("n"))
+           .select("text", "head", "size", "n_shared", F.coalesce("component", "text").alias("component"))
+           .checkpoint())
+    centres = (own.groupBy("component")
+               .agg(F.min(F.struct(F.expr("(size - n_shared) / size"), F.expr("-size"), "text")).alias("c"))
+               .select("component", F.col("c.text").alias("centre")))
+    placed = own.select("text", "head", "component").join(centres, "component")
+    away = compared(placed.where("text != centre").select(F.col("text").alias("a"), F.col("centre").alias("b")), sets)
+    placed = (placed.join(away.select(F.col("a").alias("text"), F.expr(DISTANCE).alias("away")), "text", "left")
+              .fillna(0.0, "away").checkpoint())
+    centres = placed.groupBy("component", "centre").agg(F.max("away").alias("radius"))
+
+    least = index.groupBy("shingle").agg(F.min("size").alias("least"))
     # A text whose shared shingles are too few for the smallest partner has no link here.
     cells = (index.join(least, "shingle")
              .where("9 * n_shared >= 4 * (size + greatest(least, (4 * size + 4) div 5))")
-             .join(own, "head").select("shingle", "text", "component", "size", "n_shared", "place").checkpoint())
-    if nearest:
-        best = F.min(F.struct(F.expr("(size - n_shared) / size"), F.expr("-size"), "text", "size", "n_shared", "place"))
-        cells = cells.groupBy("shingle", "component").agg(best.alias("best")).select(
-            "shingle", "component", "best.text", "best.size", "best.n_shared", "best.place").checkpoint()
-    met = cells.select("shingle", "component").distinct()
+             .join(placed, "head")
+             .select("shingle", "text", "component", "away", "size", "place",
+                     F.expr("size - place").alias("after"))
+             .checkpoint())
+    met = cells.groupBy("shingle", "component").agg(
+        F.min("size").alias("low"), F.max("size").alias("high"), F.max("after").alias("after")).checkpoint()
+    # Two texts share nothing before the first shingle that both have, so under
+    # it they share no more than what either has from there on.
     two = (met.alias("x").join(met.alias("y"), "shingle").where("x.component < y.component")
-           .select("shingle", F.col("x.component").alias("ca"), F.col("y.component").alias("cb")))
-    side = lambda s: cells.select("shingle", F.col("component").alias(f"c{s}"), F.col("text").alias(s),
-                                  F.col("size").alias(f"n{s}"), F.col("place").alias(f"p{s}"),
-                                  F.expr(f"place - size + n_shared as q{s}"))
-    return (two.join(side("a"), ["shingle", "ca"]).join(side("b"), ["shingle", "cb"])
-            .where("5 * least(na, nb) >= 4 * greatest(na, nb)")
-            .where("9 * (least(qa, qb) + least(na - pa, nb - pb)) >= 4 * (na + nb)")
-            .select("a", "b").distinct())
+           .where("5 * x.high >= 4 * y.low and 5 * y.high >= 4 * x.low")
+           .where("9 * least(x.after, y.after) >= 4 * (x.low + y.low)")
+           .select("shingle", F.col("x.component").alias("ca"), F.col("y.component").alias("cb"),
+                   F.col("y.low"), F.col("y.high"), F.col("y.after")).checkpoint())
+
+    centre = lambda s: centres.select(F.col("component").alias(f"c{s}"), F.col("centre").alias(s),
+                                      F.col("radius").alias(f"r{s}"))
+    apart = (compared(two.select("ca", "cb").distinct().join(centre("a"), "ca").join(centre("b"), "cb"), sets)
+             .withColumn("apart", F.expr(DISTANCE)).where(F.col("apart") <= REACH + F.col("ra") + F.col("rb"))
+             .checkpoint())
+    links = apart.where(ALIKE).select("a", "b")
+    # Components whose centres connect them need no further link.
+    merged = connected_components(apart.where(ALIKE).select(F.col("ca").alias("a"), F.col("cb").alias("b")))
+    now = lambda s: merged.select(F.col("node").alias(f"c{s}"), F.col("component").alias(f"m{s}"))
+    rest = (apart.select("ca", "cb", "apart", "rb").join(now("a"), "ca", "left").join(now("b"), "cb", "left")
+            .where("coalesce(ma, ca) != coalesce(mb, cb)").select("ca", "cb", "apart", "rb"))
+    side = lambda s: cells.select("shingle", *(F.col(c).alias(n + s) for c, n in (
+        ("component", "c"), ("text", "t"), ("away", "d"), ("size", "n"), ("after", "q"))))
+    # A text goes on only where it could link with some text of the other component.
+    some = (two.join(rest, ["ca", "cb"]).join(side("a"), ["shingle", "ca"])
+            .where(F.col("apart") <= REACH + F.col("da") + F.col("rb"))
+            .where("5 * na >= 4 * low and 5 * high >= 4 * na")
+            .where("9 * least(qa, after) >= 4 * (na + low)"))
+    pairs = (some.join(side("b"), ["shingle", "cb"])
+             .where(F.col("apart") <= REACH + F.col("da") + F.col("db"))
+             .where("5 * least(na, nb) >= 4 * greatest(na, nb)")
+             .where("9 * least(qa, qb) >= 4 * (na + nb)")
+             .select(F.col("ta").alias("a"), F.col("tb").alias("b")).distinct())
+    return links.unionByName(compared(pairs, sets).where(ALIKE).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
