@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmart.llm.tables import describe, read_table
+from jobmart.llm.tables import read_table
 from jobmart.llm.words import blocks
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -41,11 +41,15 @@ _SEED = re.compile(r"(?=.*[A-Za-z])(?=.*[0-9])[A-Za-z0-9]{32,}")
 
 ROUNDS = 3
 TRUSTED = 0.7
-#: Seeds under a trusted pattern, at least; the divisor bounds the patterns.
+#: Seeds under a trusted pattern, at least.
 FEWEST_SEEDS = 3
-MOST_PATTERNS = 50_000
+#: Patterns that are broadcast, at most; more are joined with the contexts.
+MOST_BROADCAST = 50_000
+#: Columns that the join adds to documents for a while.
+KEY, OWN = "_text_key", "_trusted_patterns"
 
 Span = tuple[str, int, int]
+Patterns = set[str] | DataFrame
 
 
 def _digits(text: str) -> str:
@@ -111,11 +115,9 @@ def _candidates(column: pa.Array) -> Iterator[tuple[int, str]]:
             yield block.first + int(k), block.text(k)
 
 
-def trusted_patterns(docs: DataFrame) -> set[str]:
-    """Patterns that mark identifiers, learned from all documents.
-
-    At most MOST_PATTERNS come back, because each needs a share of all seeds
-    that grows with their number."""
+def trusted_patterns(docs: DataFrame, most: int = MOST_BROADCAST) -> Patterns:
+    """Patterns that mark identifiers, learned from all documents: a set, or a
+    table with the column pattern where there are more than most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,6 +130,13 @@ def trusted_patterns(docs: DataFrame) -> set[str]:
 
     edges = (docs.select("text").mapInArrow(run, "pattern string, value string, seed boolean")
              .distinct().checkpoint())
+    trusted = _trusted(edges).checkpoint()
+    number = trusted.count()
+    return trusted if number > most else {r["pattern"] for r in trusted.collect()}
+
+
+def _trusted(edges: DataFrame) -> DataFrame:
+    """The patterns that confidence from the seeds among their values reaches."""
     score = F.col("seed").cast("double")
     scored = edges.withColumn("score", score)
     for _ in range(ROUNDS):
@@ -137,34 +146,60 @@ def trusted_patterns(docs: DataFrame) -> set[str]:
                   .agg((1 - F.exp(F.sum(F.log(1 - F.least("trust", F.lit(0.999)))))).alias("found")))
         scored = edges.join(values, "value").select(
             "pattern", "value", "seed", F.greatest(score, "found").alias("score"))
-    fewest = max(FEWEST_SEEDS, edges.where("seed").count() / MOST_PATTERNS)
-    return {r["pattern"] for r in
-            patterns.where((F.col("trust") >= TRUSTED) & (F.col("seeds") >= fewest)).collect()}
+    return patterns.where((F.col("trust") >= TRUSTED) & (F.col("seeds") >= FEWEST_SEEDS)).select("pattern")
+
+
+def _with_patterns(docs: DataFrame, patterns: Patterns) -> tuple[DataFrame, Callable[[pa.RecordBatch], Sequence[set[str]]]]:
+    """The documents, and a function that gives for each row of a batch of them
+    the trusted patterns to look for.  A table of patterns is joined with the
+    contexts; each document then brings its own patterns in the column OWN."""
+    if isinstance(patterns, set):
+        shared = docs.sparkSession.sparkContext.broadcast(patterns)
+        return docs, lambda batch: [shared.value] * batch.num_rows
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = batch.column("key").to_pylist()
+            found = sorted({(key[row], pattern) for row, text in _candidates(batch.column("text"))
+                            for pattern, _, _ in contexts(text)})
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], ["key", "pattern"])
+
+    key = F.xxhash64("text")
+    own = (docs.select(key.alias("key"), "text").mapInArrow(run, "key bigint, pattern string").distinct()
+           .join(patterns, "pattern").groupBy(F.col("key").alias(KEY)).agg(F.collect_list("pattern").alias(OWN)))
+    return (docs.join(own, key == F.col(KEY), "left").drop(KEY),
+            lambda batch: [set(x or ()) for x in batch.column(OWN).to_pylist()])
 
 
 def _text(spans: list[Span]) -> str:
     return ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
 
 
-def personal_data(docs: DataFrame, patterns: set[str]) -> DataFrame:
+def personal_data(docs: DataFrame, patterns: Patterns) -> DataFrame:
     """Per document the number of spans of each kind and all spans as
     kind:start:end in code points.  A null or empty text has none."""
-    shared = docs.sparkSession.sparkContext.broadcast(patterns)
     empty = hashlib.sha256(b"").hexdigest()
+    fields = ", ".join(f"n_{k} bigint" for k in KINDS)
+    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *T._parse_datatype_string(
+        f"{fields}, base_sha256 string, spans string").fields])
+    docs, trusted = _with_patterns(docs.select("doc_id", "text"), patterns)
 
-    def columns(text: pa.Array) -> list:
-        number = {k: np.zeros(len(text), np.int64) for k in KINDS}
-        sha, spans = [empty] * len(text), [""] * len(text)
-        for row, value in _candidates(text):
-            base = base_spans(value)
-            found = base + secrets(value, shared.value, base)
-            for kind, _, _ in found:
-                number[kind][row] += 1
-            sha[row], spans[row] = hashlib.sha256(_text(base).encode()).hexdigest(), _text(found)
-        return [*number.values(), sha, spans]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, own = batch.num_rows, trusted(batch)
+            number = {k: np.zeros(n, np.int64) for k in KINDS}
+            sha, spans = [empty] * n, [""] * n
+            for row, value in _candidates(batch.column("text")):
+                base = base_spans(value)
+                found = base + secrets(value, own[row], base)
+                for kind, _, _ in found:
+                    number[kind][row] += 1
+                sha[row], spans[row] = hashlib.sha256(_text(base).encode()).hexdigest(), _text(found)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *map(pa.array, [*number.values(), sha, spans])], schema.names)
 
-    fields = ", ".join(f"n_{k} bigint" for k in KINDS)
-    return describe(docs, f"{fields}, base_sha256 string, spans string", columns)
+    return docs.mapInArrow(run, schema)
 
 
 def masked(text: str, patterns: set[str]) -> str:
@@ -178,22 +213,25 @@ def masked(text: str, patterns: set[str]) -> str:
     return "".join(out) + text[done:]
 
 
-def mask_personal_data(docs: DataFrame, patterns: set[str]) -> DataFrame:
+def mask_personal_data(docs: DataFrame, patterns: Patterns) -> DataFrame:
     """The documents with masked texts and all their columns; n_chars, where
     it is a column, follows the text."""
-    shared = docs.sparkSession.sparkContext.broadcast(patterns)
+    names = docs.columns
+    joined, trusted = _with_patterns(docs, patterns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            own = trusted(batch)
+            batch = batch.select(names)
             column = batch.column("text")
-            new = {row: masked(text, shared.value) for row, text in _candidates(column)}
+            new = {row: masked(text, own[row]) for row, text in _candidates(column)}
             if new:
                 rows = pa.array(np.isin(np.arange(len(column)), list(new)))
                 column = pc.replace_with_mask(column, rows, pa.array(
                     [new[k] for k in sorted(new)], column.type))
             yield batch.set_column(batch.schema.get_field_index("text"), "text", column)
 
-    out = docs.mapInArrow(run, docs.schema)
+    out = joined.mapInArrow(run, docs.schema)
     if "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, T.IntegralType):
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out

@@ -43,3 +43,19 @@ def test_context_finds_unseen_identifiers(spark, make_docs):
     texts = {r.doc_id: (r.text, r.n_chars) for r in clean.collect()}
     assert texts[50] == ('KEY =  "<SECRET>".', 18) and texts[51][0] == docs[9][1] and texts[52] == (None, None)
     assert trusted_patterns(frame.limit(0)) == set()
+
+
+def test_three_seeds_are_enough_at_every_size(spark, make_docs):
+    many = "\n".join(f'key = "{t}"' for t in tokens(160_000, 32))
+    few = "\n".join(f"pin: {t}" for t in tokens(160_003, 32)[-3:])
+    assert trusted_patterns(make_docs([(1, many), (2, few)])) == {'key="', "pin:"}
+
+
+def test_table_of_patterns_gives_the_same(spark, make_docs):
+    docs = [(k, f'Use key = "{t}" or <{t}>') for k, t in enumerate(tokens(8, 40))]
+    frame = make_docs(docs + [(50, 'key = "ab12-cd34"'), (50, "none 1"), (None, 'key = "ab12-cd34"'), (51, None)])
+    patterns, table = trusted_patterns(frame), trusted_patterns(frame, most=0)
+    assert {r.pattern for r in table.collect()} == patterns
+    for work in (personal_data, mask_personal_data):
+        one, other = work(frame, patterns), work(frame, table)
+        assert one.columns == other.columns and sorted(map(str, one.collect())) == sorted(map(str, other.collect()))
