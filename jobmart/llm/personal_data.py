@@ -5,7 +5,7 @@ Identifiers without one, such as access tokens, are learned.  Seeds are values
 that look random beyond doubt; the words and signs in front of them become
 patterns; patterns and values form a graph in which confidence flows back and
 forth; and patterns that end up trusted mark whatever value they stand before,
-also those that no seed resembles.
+also those that no seed resembles.  These values lead to further patterns.
 """
 
 from __future__ import annotations
@@ -117,7 +117,10 @@ def _candidates(column: pa.Array) -> Iterator[tuple[int, str]]:
 
 def trusted_patterns(docs: DataFrame, most: int = MOST_BROADCAST) -> Patterns:
     """Patterns that mark identifiers, learned from all documents: a set, or a
-    table with the column pattern where there are more than most."""
+    table with the column pattern where there are more than most.
+
+    Whatever value a trusted pattern marks is a seed for the others, until no
+    further pattern is trusted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,8 +133,15 @@ def trusted_patterns(docs: DataFrame, most: int = MOST_BROADCAST) -> Patterns:
 
     edges = (docs.select("text").mapInArrow(run, "pattern string, value string, seed boolean")
              .distinct().checkpoint())
-    trusted = _trusted(edges).checkpoint()
-    number = trusted.count()
+    number = 0
+    while True:
+        trusted = _trusted(edges).checkpoint()
+        before, number = number, trusted.count()
+        if number == before:
+            break
+        marked = edges.join(trusted, "pattern").select("value").distinct().withColumn("marked", F.lit(True))
+        edges = edges.join(marked, "value", "left").select(
+            "pattern", "value", (F.col("seed") | F.col("marked").isNotNull()).alias("seed")).checkpoint()
     return trusted if number > most else {r["pattern"] for r in trusted.collect()}
 
 

@@ -45,6 +45,19 @@ def test_context_finds_unseen_identifiers(spark, make_docs):
     assert trusted_patterns(frame.limit(0)) == set()
 
 
+def test_found_values_lead_to_further_patterns(spark, make_docs):
+    short = [f"ab{k}-cd{k}xy" for k in range(12)]
+    docs = [(k, f'key = "{t}"') for k, t in enumerate(tokens(20, 40) + short[:4])]
+    docs += [(100 + k, f"password: {t}") for k, t in enumerate(short[:8])]
+    docs += [(200 + k, f"login <{t}>") for k, t in enumerate(short[4:])]
+    docs += [(300 + k, f"room: 2024010{k}") for k in range(9)] + [(400, None)]
+    frame = make_docs(docs)
+    patterns = trusted_patterns(frame)
+    assert patterns == {'key="', "password:", "login<"}
+    found = {r.doc_id for r in personal_data(frame, patterns).collect() if r.n_secret}
+    assert found == {i for i, _ in docs if i < 300}
+
+
 def test_three_seeds_are_enough_at_every_size(spark, make_docs):
     many = "\n".join(f'key = "{t}"' for t in tokens(160_000, 32))
     few = "\n".join(f"pin: {t}" for t in tokens(160_003, 32)[-3:])
