@@ -1,8 +1,10 @@
 """License scans: exact phrases, and license notices found as a set-similarity
 join of text blocks with notice templates.
 
-A block is a line of text.  It matches a template when it holds at least 80 %
-of the template's distinct words.  Words are ordered from rare to frequent
+A block is a line of text with as many of the words after it as a notice that
+begins in the line can reach, so notices may be wrapped anywhere.  It matches a
+template when it holds at least 80 % of the template's distinct words.
+Words are ordered from rare to frequent
 over all documents, so a matching block must hold one of the template's few
 rarest words; only those blocks are joined, and counts and places of the
 common words rule out most of them before the sets are compared.
@@ -83,34 +85,51 @@ def word_order(docs: DataFrame, words: list[str]) -> list[str]:
     return sorted(words, key=lambda w: (count.get(w, 0), w))
 
 
+def text_blocks(text: Column, reach: int) -> tuple[Column, Column]:
+    """The lines of a text that have words, with their numbers; and, from a
+    column lines that holds these, each line with the next reach words."""
+    first = lambda words: F.substring_index(words, " ", reach)
+    lines = F.filter(F.transform(F.split(text, "\n"), lambda x, k: F.struct(k.alias("line"), normal_words(x).alias("words"))),
+                     lambda x: x["words"] != "")
+    # Each line after the first adds a word at least, so reach lines are enough.
+    after = lambda k: F.transform(F.slice("lines", k + 2, reach), lambda x: first(x["words"]))
+    return lines, F.transform("lines", lambda x, k: F.struct(
+        x["line"].alias("line"), x["words"].alias("words"), first(F.array_join(after(k), " ")).alias("after")))
+
+
 def matching_blocks(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """Every line that holds CONTAINED per cent of a template's words, with
-    the template's label and the share of its words."""
+    """Every line in which a block begins that holds CONTAINED per cent of a
+    template's words, with the template's label and the share of its words."""
     spark = docs.sparkSession
     rank = {w: k for k, w in enumerate(word_order(docs, sorted({w for _, t in templates for w in t.split()})))}
     rows = []
     for number, (label, text) in enumerate(templates):
         own = sorted({rank[w] for w in text.split()})
         least = -(-CONTAINED * len(own) // 100)
-        rows += [(number, label, own, least, k, own[k]) for k in range(len(own) - least + 1)]
-    index = spark.createDataFrame(
-        rows, "template int, label string, own array<int>, least int, template_place int, word int")
+        rows += [(number, label, own, len(text.split()) - 1, least, k, own[k]) for k in range(len(own) - least + 1)]
+    index = spark.createDataFrame(rows, "template int, label string, own array<int>, reach int, "
+                                        "least int, template_place int, word int")
     word = {k: w for w, k in rank.items()}
     rare = "|".join(sorted({word[r[-1]] for r in rows}))
     rare = rf"(?i)(?<![a-z0-9])(?:{rare})(?![a-z0-9])"
     ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-    known = F.array_sort(F.array_compact(F.transform(
-        F.array_distinct(F.split(normal_words(F.col("block")), " ")), lambda w: F.try_element_at(ranks, w))))
+    ranked = lambda words: F.transform(F.split(words, " "), lambda w: F.coalesce(F.try_element_at(ranks, w), F.lit(-1)))
+    lines, with_next = text_blocks(F.col("text"), max(r[3] for r in rows))
     blocks = (docs.where(F.col("text").rlike(rare))
-              .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "block"))
-              .where(F.col("block").rlike(rare))
-              .select("doc_id", "text_key", "line", known.alias("known")))
+              .select("doc_id", F.xxhash64("text").alias("text_key"), lines.alias("lines"))
+              .select("doc_id", "text_key", F.explode(with_next).alias("block"))
+              .where(F.concat_ws(" ", "block.words", "block.after").rlike(rare))
+              .select("doc_id", "text_key", "block.line", F.array_distinct(ranked(F.col("block.words"))).alias("words"),
+                      ranked(F.col("block.after")).alias("after"))
+              .withColumn("known", F.array_sort(F.array_remove(F.array_union("words", "after"), -1))))
     placed = blocks.select("*", F.posexplode("known").alias("place", "word"))
-    both = F.size(F.array_intersect("known", "own"))
+    within = F.array_union("words", F.slice("after", F.lit(1), F.col("reach")))
+    both = F.size(F.array_intersect("own", "within"))
     return (placed.join(F.broadcast(index), "word")
             .where(F.size("known") >= F.col("least"))
             .where(F.least("place", "template_place")
                    + F.least(F.size("known") - F.col("place"), F.size("own") - F.col("template_place")) >= F.col("least"))
+            .withColumn("within", within)
             .where(both >= F.col("least"))
             .select("doc_id", "text_key", "line", "label", (both / F.size("own")).alias("share")).distinct())
 

@@ -37,10 +37,24 @@ def test_phrases_equal_brute_force(spark, make_docs):
 def test_blocks_equal_brute_force(spark, make_docs):
     docs, want = sample(), set()
     for i, text in docs:
-        for n, line in enumerate((text or "").split("\n")):
+        lines = [words(line) for line in (text or "").split("\n")]
+        for n, line in enumerate(lines):
             for label, t in TEMPLATES:
                 own = set(t.split())
-                if 100 * len(own & set(words(line))) >= 80 * len(own):
+                block = set(line + [w for x in lines[n + 1:] for w in x][:len(t.split()) - 1]) if line else set()
+                if 100 * len(own & block) >= 80 * len(own):
                     want.add((i, n, label))
     assert {(r.doc_id, r.line, r.label) for r in matching_blocks(make_docs(docs)).collect()} == want
     assert license_labels(make_docs(docs).limit(0)).count() == 0
+
+
+def labels(make_docs, texts):
+    return [r.labels for r in sorted(license_labels(make_docs(list(enumerate(texts)))).collect())]
+
+
+def test_notices_wrapped_over_lines(spark, make_docs):
+    permission = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    assert labels(make_docs, [
+        "x\nThis work is licensed under a Creative Commons\nAttribution 4.0 International License\ny",
+        permission.replace(" a copy", "\n# a copy"), permission.replace(" ", "\n\n"),
+        "This work\n" + "is licensed under other terms " * 9 + "\nCreative Commons"]) == ["cc-by", "mit", "mit", ""]
