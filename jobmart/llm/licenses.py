@@ -3,8 +3,8 @@ join of text blocks with notice templates.
 
 A block is a line of text with as many of the words after it as a notice that
 begins in the line can reach, so notices may be wrapped anywhere.  It matches a
-template when it holds at least 80 % of the template's distinct words.
-Words are ordered from rare to frequent
+template when it holds at least 80 % of the template's distinct words, and all
+those that name the license.  Words are ordered from rare to frequent
 over all documents, so a matching block must hold one of the template's few
 rarest words; only those blocks are joined, and counts and places of the
 common words rule out most of them before the sets are compared.
@@ -38,6 +38,9 @@ TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
 ]
 CONTAINED = 80  # per cent of a template's words
+#: Words that tell one license from another; a block must hold those of its template.
+NAMING = {"apache", "attribution", "commons", "creative", "general", "gnu", "granted", "mit", "nc", "permission",
+          "public", "sa"}
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -99,22 +102,24 @@ def text_blocks(text: Column, reach: int) -> tuple[Column, Column]:
 
 def matching_blocks(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Every line in which a block begins that holds CONTAINED per cent of a
-    template's words, with the template's label and the share of its words."""
+    template's words and those that name its license, with the template's
+    label and the share of its words."""
     spark = docs.sparkSession
     rank = {w: k for k, w in enumerate(word_order(docs, sorted({w for _, t in templates for w in t.split()})))}
     rows = []
     for number, (label, text) in enumerate(templates):
         own = sorted({rank[w] for w in text.split()})
+        naming = sorted({rank[w] for w in text.split() if w in NAMING})
         least = -(-CONTAINED * len(own) // 100)
-        rows += [(number, label, own, len(text.split()) - 1, least, k, own[k]) for k in range(len(own) - least + 1)]
-    index = spark.createDataFrame(rows, "template int, label string, own array<int>, reach int, "
+        rows += [(number, label, own, naming, len(text.split()) - 1, least, k, own[k]) for k in range(len(own) - least + 1)]
+    index = spark.createDataFrame(rows, "template int, label string, own array<int>, naming array<int>, reach int, "
                                         "least int, template_place int, word int")
     word = {k: w for w, k in rank.items()}
     rare = "|".join(sorted({word[r[-1]] for r in rows}))
     rare = rf"(?i)(?<![a-z0-9])(?:{rare})(?![a-z0-9])"
     ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
     ranked = lambda words: F.transform(F.split(words, " "), lambda w: F.coalesce(F.try_element_at(ranks, w), F.lit(-1)))
-    lines, with_next = text_blocks(F.col("text"), max(r[3] for r in rows))
+    lines, with_next = text_blocks(F.col("text"), max(r[4] for r in rows))
     blocks = (docs.where(F.col("text").rlike(rare))
               .select("doc_id", F.xxhash64("text").alias("text_key"), lines.alias("lines"))
               .select("doc_id", "text_key", F.explode(with_next).alias("block"))
@@ -130,7 +135,7 @@ def matching_blocks(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
             .where(F.least("place", "template_place")
                    + F.least(F.size("known") - F.col("place"), F.size("own") - F.col("template_place")) >= F.col("least"))
             .withColumn("within", within)
-            .where(both >= F.col("least"))
+            .where((both >= F.col("least")) & (F.size(F.array_except("naming", "within")) == 0))
             .select("doc_id", "text_key", "line", "label", (both / F.size("own")).alias("share")).distinct())
 
 

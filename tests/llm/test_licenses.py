@@ -1,7 +1,7 @@
 import random
 import re
 
-from jobmart.llm.licenses import PHRASES, TEMPLATES, license_labels, matching_blocks
+from jobmart.llm.licenses import NAMING, PHRASES, TEMPLATES, license_labels, matching_blocks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -42,7 +42,7 @@ def test_blocks_equal_brute_force(spark, make_docs):
             for label, t in TEMPLATES:
                 own = set(t.split())
                 block = set(line + [w for x in lines[n + 1:] for w in x][:len(t.split()) - 1]) if line else set()
-                if 100 * len(own & block) >= 80 * len(own):
+                if 100 * len(own & block) >= 80 * len(own) and own & NAMING <= block:
                     want.add((i, n, label))
     assert {(r.doc_id, r.line, r.label) for r in matching_blocks(make_docs(docs)).collect()} == want
     assert license_labels(make_docs(docs).limit(0)).count() == 0
@@ -58,3 +58,8 @@ def test_notices_wrapped_over_lines(spark, make_docs):
         "x\nThis work is licensed under a Creative Commons\nAttribution 4.0 International License\ny",
         permission.replace(" a copy", "\n# a copy"), permission.replace(" ", "\n\n"),
         "This work\n" + "is licensed under other terms " * 9 + "\nCreative Commons"]) == ["cc-by", "mit", "mit", ""]
+
+
+def test_a_label_needs_the_words_that_name_its_license(spark, make_docs):
+    assert labels(make_docs, ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.", "Released under the Apache License",
+                              "Released under the MIT"]) == ["cc-by,cc-by-nc", "cc-by,cc-by-sa", "apache", "mit"]
