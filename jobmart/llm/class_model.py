@@ -39,8 +39,6 @@ END = ITEMS - 1
 CLASSES = 48
 #: Weight of the class model against plain word shares.
 CLASS_WEIGHT = 0.9
-#: A word that no block of text holds so often is not frequent.
-FEWEST = 8
 SLICES = 16
 
 
@@ -80,16 +78,28 @@ class Vocabulary:
 def frequent_words(docs: DataFrame) -> Vocabulary:
     """The words that occur most in the training documents."""
 
+    parts = shuffle_parts(docs)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
                 name, count = np.unique(word_names(block)[0], return_counts=True)
-                often = count >= FEWEST
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(name[often].view(np.int64)), pa.array(count[often])], ["name", "n"])
+                order, found, edges = split(name, parts)
+                if len(found):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found), pack(name[order], edges), pack(count[order], edges)], ["part", "names", "counts"])
 
-    top = (docs.where("train").select("text").mapInArrow(run, "name bigint, n bigint")
-           .groupBy("name").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "name").limit(FREQUENT).toArrow())
+    def most_frequent(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        get = lambda name, kind: np.concatenate([unpack(b.column(name), kind) for b in batches])
+        name, at = np.unique(get("names", np.uint64), return_inverse=True)
+        count = np.bincount(at, weights=get("counts", np.int64)).astype(np.int64)
+        name = name.view(np.int64)
+        top = np.lexsort((name, -count))[:FREQUENT]
+        yield pa.RecordBatch.from_arrays([pa.array(name[top]), pa.array(count[top])], ["name", "n"])
+
+    words = docs.where("train").select("text").mapInArrow(run, "part int, names binary, counts binary")
+    top = (by_part(words, parts, most_frequent, "name bigint, n bigint")
+           .orderBy(F.desc("n"), "name").limit(FREQUENT).toArrow())
     name = top.column("name").to_numpy().view(np.uint64)
     item = np.where(np.arange(len(name)) < SINGLE, np.arange(len(name)), -1)
     order = np.argsort(name)

@@ -48,3 +48,9 @@ def test_exchange_finds_alternating_classes():
     pairs[np.ix_([0, 2, 4, 6], [1, 3, 5, 7])] = pairs[np.ix_([1, 3, 5, 7], [0, 2, 4, 6])] = 10
     own = exchange_classes(pairs, classes=3)
     assert len(set(own[[0, 2, 4, 6]])) == len(set(own[[1, 3, 5, 7]])) == 1 and own[0] != own[1]
+
+
+def test_partitions_change_no_score(spark, make_docs):
+    docs = make_docs(sample()[:200]).selectExpr("*", "doc_id % 10 != 0 as train")
+    one, many = ({r.doc_id: r.score for r in text_scores(docs.repartition(n)).collect()} for n in (1, 40))
+    assert many == pytest.approx(one)
