@@ -54,3 +54,18 @@ def test_partitions_change_no_score(spark, make_docs):
     docs = make_docs(sample()[:200]).selectExpr("*", "doc_id % 10 != 0 as train")
     one, many = ({r.doc_id: r.score for r in text_scores(docs.repartition(n)).collect()} for n in (1, 40))
     assert many == pytest.approx(one)
+
+
+def two_kinds(n=1000):
+    """Made-up texts in which words of two kinds alternate; endings tell nothing."""
+    r = random.Random(5)
+    word = lambda kind: f"{kind}{r.randrange(n)}xx"
+    return [(k, " ".join(word("a") + " " + word("b") for _ in range(100))) for k in range(400)]
+
+
+@pytest.mark.parametrize("frequent", [1 << 16, 1200])
+def test_every_training_word_has_a_class_by_its_neighbours(spark, make_docs, frequent):
+    docs = make_docs(two_kinds()).selectExpr("*", "doc_id % 10 != 0 as train")
+    rows = text_scores(docs, frequent).where("not train").collect()
+    # Knowing which kind comes next is worth log10(2) = 0.30 a word.
+    assert sum(r.score - r.base_score for r in rows) > 0.2 * sum(r.n_tokens for r in rows)
