@@ -4,10 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir(sf: str) -> str:
-    """Folder of the delivery tables at one scale, under $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+from folders import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ to uncoded postings.  Ids and titles are made up for the tests."""
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_dir
+from folders import data_dir
 from jobmart.plans import jobs, occupations
 from jobmart.plans.star import STAR_SQL
 

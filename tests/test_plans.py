@@ -4,7 +4,7 @@ combine per posting before the fact-to-fact shuffle."""
 
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from jobmart.plans import reports as R
 from jobmart.plans.ingest import ingest_directory
 from jobmart.plans.read import filter_postings, skills_with_postings

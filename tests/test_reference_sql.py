@@ -5,7 +5,7 @@ impossible values) and the smallest regular scale."""
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_dir
+from folders import data_dir
 from jobmart.plans import jobs, reports
 from jobmart.plans.star import STAR_SQL
 

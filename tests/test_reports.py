@@ -66,7 +66,7 @@ def test_sketched_median_is_exact_on_small_groups_and_bounded_on_large(spark):
 
 
 def test_normalised_export_writes_three_tables(spark, tmp_path):
-    from conftest import data_dir
+    from folders import data_dir
     from jobmart.plans.star import build_star
     from jobmart.plans.wide import normalised_export
     from jobmart.sources.deliveries import read_delivery_tables
