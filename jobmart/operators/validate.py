@@ -134,17 +134,20 @@ def star_keys() -> dict[str, list[str]]:
 
 
 def required_columns_report(headers: DataFrame) -> DataFrame:
-    """Per archive (``snapshot_id``, ``kind``, ``header`` array): the required
-    columns its header lacks and whether it passes.  Header names compare
-    case-insensitively, as the readers bind them."""
+    """Per delivered file (``snapshot_id``, ``kind``, ``header`` array): the
+    required columns its header lacks, sorted, and whether it passes.
+
+    Names must match exactly, in skills files regardless of case, as the
+    readers bind them.  Files without a readable header pass here; they fail
+    for that."""
     required = F.create_map(
         F.lit("postings"), F.array(*[F.lit(c) for c in S.POSTINGS_REQUIRED]),
         F.lit("postings_raw"), F.array(*[F.lit(c) for c in S.COMPANIES_REQUIRED]),
-        F.lit("skills"), F.array(F.lit("general_id"), F.lit("IDESCOSKILL_LEVEL_3")))
+        F.lit("skills"), F.array(*[F.lit(c) for c in S.SKILLS_REQUIRED]))
     need = F.coalesce(required[F.col("kind")], F.array().cast("array<string>"))
-    lowered = F.transform(F.col("header"), lambda c: F.lower(c))
-    missing = F.filter(need, lambda c: ~F.array_contains(lowered, F.lower(c)))
-    return (headers.select("snapshot_id", "kind", missing.alias("missing"))
+    names = F.when(F.col("kind") == "skills", F.transform("header", F.lower)).otherwise(F.col("header"))
+    missing = F.when(F.col("header").isNull(), F.array().cast("array<string>")).otherwise(F.array_except(need, names))
+    return (headers.select("snapshot_id", "kind", F.array_sort(missing).alias("missing"))
             .withColumn("passes", F.size("missing") == 0))
 
 

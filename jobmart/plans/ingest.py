@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ from jobmart.operators.dimensions import build_dimension, dim_esco_skill, upsert
 from jobmart.operators.facts import attach_company, fact_skills, shape_fact_postings
 from jobmart.operators.validate import snapshot_load_stats
 from jobmart.plans.warehouse import Warehouse
-from jobmart.session import run_together
+from jobmart.session import remove_folder, run_together
 from jobmart.sources.deliveries import Deliveries
 
 log = logging.getLogger(__name__)
@@ -85,14 +84,6 @@ def _summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, S.INGEST_SUMMARY_SCHEMA)
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Deletes a staging folder this run created."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def _run_together(jobs: list) -> None:
     run_together(jobs, WRITE_THREADS)
 
@@ -102,13 +93,21 @@ def ingest_directory(store: Warehouse, deliveries: Deliveries, snapshots: list[s
                      engine_version: str = S.ENGINE_VERSION) -> DataFrame:
     """Ingests all or the chosen delivered snapshots in one run.
 
-    Returns one row per requested snapshot: ``status`` is 'ingested',
-    'skipped' (already catalogued, no overwrite) or 'failed' (with
+    Returns one row per delivered snapshot that is asked for: ``status`` is
+    'ingested', 'skipped' (already catalogued, no overwrite) or 'failed' (with
     ``error``); counts are set for ingested snapshots only.  A failure never
-    stops the other snapshots, and leaves the store unchanged for itself."""
+    stops the other snapshots, and leaves the store unchanged for itself.
+    One that was asked for but not delivered has no row and leaves no trace, so
+    that a later run takes its delivery."""
+    found = delivered_snapshot_ids(deliveries if snapshots is None else deliveries.only(snapshots))
+    return load_snapshots(store, deliveries, found, overwrite, engine_version)
+
+
+def load_snapshots(store: Warehouse, deliveries: Deliveries, snapshots: list[str],
+                   overwrite: bool = False, engine_version: str = S.ENGINE_VERSION) -> DataFrame:
+    """:func:`ingest_directory` for snapshots that are known to be delivered,
+    e.g. from a listing of archives; they load even without a postings row."""
     spark = store.spark
-    if snapshots is None:
-        snapshots = delivered_snapshot_ids(deliveries)
     requested = sorted(set(snapshots), key=load_order_key)
     if not requested:
         return _summary(spark, [])
@@ -132,10 +131,11 @@ def ingest_directory(store: Warehouse, deliveries: Deliveries, snapshots: list[s
 
 def delivered_snapshot_ids(deliveries: Deliveries) -> list[str]:
     """Snapshots with postings rows or, for files that are decoded on read,
-    with any file in the listing, so nothing is decoded to find them and an
-    incomplete delivery is reported rather than skipped.  One row per
+    with a postings file in the listing, so nothing is decoded to find them and
+    an unreadable delivery is reported rather than skipped.  One row per
     snapshot reaches the driver."""
-    files = deliveries.postings if deliveries.archives is None else deliveries.archives
+    files = (deliveries.postings if deliveries.archives is None
+             else deliveries.archives.where(F.col("kind") == "postings"))
     ids = files.select("snapshot_id")
     return [r.snapshot_id for r in ids.distinct().collect() if r.snapshot_id is not None]
 
@@ -143,7 +143,7 @@ def delivered_snapshot_ids(deliveries: Deliveries) -> list[str]:
 def _load(store: Warehouse, d: Deliveries, to_load: list[str],
           engine_version: str) -> dict[str, tuple]:
     spark = store.spark
-    load_id = uuid.uuid4().hex
+    load_id = store.begin_load()
     staging = f"{store.root}/_staging/{load_id}"
     try:
         if d.archives is not None:
@@ -180,15 +180,17 @@ def _load(store: Warehouse, d: Deliveries, to_load: list[str],
         keep = F.col("snapshot_id").isin(good)
         good_deduped = deduped.where(keep)
 
+        published = store.published_loads()
+
         def dimension_rows(spec: S.DimensionSpec) -> DataFrame:
             """Unseen keys only, first value in load order."""
             incoming = (dim_esco_skill(d.skills.where(keep)) if spec is S.SKILL_DIMENSION
                         else build_dimension(good_deduped, spec))
-            return upsert_dimension(store.dimension(spec.name), incoming, spec.key)
+            return upsert_dimension(store.dimension(spec.name, published), incoming, spec.key)
 
         writes = [lambda: store.append_fact("fact_postings", fp.where(keep), load_id),
                   lambda: store.append_fact("fact_skills", fs.where(keep), load_id)]
-        writes += [lambda spec=spec: store.append_dimension(spec.name, dimension_rows(spec))
+        writes += [lambda spec=spec: store.append_dimension(spec.name, dimension_rows(spec), load_id)
                    for spec in S.ALL_DIMENSIONS]
         # The thirteen writes are independent small jobs; submitting them
         # together overlaps their fixed costs.  All finish before the catalog.
@@ -204,7 +206,7 @@ def _load(store: Warehouse, d: Deliveries, to_load: list[str],
                                           dt.datetime.now(dt.timezone.utc), load_id, engine_version))
         return out
     finally:
-        _remove_own_folder(spark, staging)
+        remove_folder(spark, staging)
 
 
 def ingest_snapshot(store: Warehouse, deliveries: Deliveries, snapshot_id: str,
@@ -217,7 +219,10 @@ def ingest_snapshot(store: Warehouse, deliveries: Deliveries, snapshot_id: str,
     known = store.catalog().where(F.col("snapshot_id") == snapshot_id).limit(1).count() > 0
     if known and not overwrite:
         raise SnapshotError(f"snapshot {snapshot_id} is already loaded; pass overwrite=True")
-    result = ingest_directory(store, deliveries, [snapshot_id], overwrite=True).collect()[0]
+    found = ingest_directory(store, deliveries, [snapshot_id], overwrite=True).collect()
+    if not found:
+        raise SnapshotError(f"snapshot {snapshot_id} has not been delivered")
+    result = found[0]
     if result.status != "ingested":
         raise SnapshotError(f"snapshot {snapshot_id} failed: {result.error}")
     return (store.catalog().where(F.col("snapshot_id") == snapshot_id)
@@ -225,6 +230,19 @@ def ingest_snapshot(store: Warehouse, deliveries: Deliveries, snapshot_id: str,
                     "ingested_at"))
 
 
+def record_snapshots(store: Warehouse, fact_postings: DataFrame, fact_skills_df: DataFrame,
+                     snapshot_ids: DataFrame) -> DataFrame:
+    """Stores the facts of some snapshots without validating them, then their
+    catalog rows, and returns those as stored."""
+    load_id = store.begin_load()
+    wanted = snapshot_ids.select("snapshot_id").distinct()
+    _run_together([lambda: store.append_fact("fact_postings", fact_postings.join(wanted, "snapshot_id", "left_semi"), load_id),
+                   lambda: store.append_fact("fact_skills", fact_skills_df.join(wanted, "snapshot_id", "left_semi"), load_id)])
+    stored = [store.facts_of_load(t, load_id) for t in store.FACTS]
+    store.append_catalog(catalog_rows(*stored, wanted, dt.datetime.now(dt.timezone.utc), load_id))
+    return store.catalog().where(F.col("load_id") == load_id).drop("load_id")
+
+
 def serial_load(store: Warehouse, deliveries: Deliveries, snapshots: list[str],
                 overwrite: bool = False) -> DataFrame:
     """Loads snapshots one at a time in load order, each upsert seeing the

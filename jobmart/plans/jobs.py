@@ -281,20 +281,6 @@ def check_keys(spark: SparkSession, folder: str) -> DataFrame:
     return V.check_keys(_staged_star(spark, folder).tables(), V.star_keys())
 
 
-def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The required-column check of every delivered file, each snapshot's
-    header being the columns its landed table carries."""
-    parts = []
-    for kind, table in [("postings", "job_postings"), ("postings_raw", "posting_companies"),
-                        ("skills", "posting_skills")]:
-        df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
-        header = [c for c in df.columns if c not in ("snapshot_id", "file_row")]
-        parts.append(df.select("snapshot_id").distinct().select(
-            "snapshot_id", F.lit(kind).alias("kind"),
-            F.array(*[F.lit(c) for c in header]).alias("header")))
-    return V.required_columns_report(parts[0].unionByName(parts[1]).unionByName(parts[2]))
-
-
 def id_parity(spark: SparkSession, folder: str) -> DataFrame:
     """Ads of the posting fact against the ads of the raw postings file."""
     d = read_delivery_tables(spark, folder)
@@ -433,11 +419,12 @@ def resolve_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog rows of every delivered postings snapshot, as a load writes them."""
+    """Stores the facts of every delivered postings snapshot in a new store,
+    then its catalog rows, and reads those back."""
     d = read_delivery_tables(spark, folder)
     s = build_star(d)
-    return I.catalog_rows(s.fact_postings, s.fact_skills, d.postings.select("snapshot_id"),
-                          ingested_at=None).drop("load_id")
+    store = Warehouse.create(spark, new_work_folder(spark, "store"))
+    return I.record_snapshots(store, s.fact_postings, s.fact_skills, d.postings.select("snapshot_id"))
 
 
 def ingest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -467,6 +454,12 @@ def sync_report(spark: SparkSession, folder: str) -> DataFrame:
     return SY.with_totals(_sync(spark, folder))
 
 
+def reload_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads catalogued snapshots anew whose archives changed since they were staged."""
+    return SY.reload_corrections(_store(spark, folder), _table(spark, folder, "landing_files"),
+                                 read_delivery_tables(spark, folder), _table(spark, folder, "staged_files"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of the jobs above, to be prefixed with
 # jobmart.plans.star.STAR_SQL; tests compare the Spark jobs with it.

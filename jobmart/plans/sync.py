@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmart.plans.ingest import ingest_directory, load_order_key
-from jobmart.plans.manifest import archives, changed_archives, complete_snapshots, pending_snapshots
+from jobmart.plans.ingest import load_order_key, load_snapshots
+from jobmart.plans.manifest import (archives, changed_archives, complete_snapshots, corrected_archives,
+                                   pending_snapshots)
 from jobmart.plans.warehouse import Warehouse
 from jobmart.sources.deliveries import Deliveries
 
@@ -49,7 +50,7 @@ def sync(store: Warehouse, listing: DataFrame, deliveries: DeliverySource,
     Returns one row per complete snapshot: catalogued ones 'skipped' with
     ``changed`` and ``ingested`` false; others with ``changed`` (an archive
     has no staged copy of equal name and size), ``status`` as in
-    :func:`ingest_directory` and ``ingested`` true only on success.  With
+    :func:`~jobmart.plans.ingest.ingest_directory` and ``ingested`` true only on success.  With
     ``ingest=False`` nothing loads and pending snapshots have a null status."""
     spark = store.spark
     complete = complete_snapshots(listing, snapshots, region_code)
@@ -63,7 +64,7 @@ def sync(store: Warehouse, listing: DataFrame, deliveries: DeliverySource,
     if ingest and pending:
         pending_archives = archives(listing, region_code).where(F.col("snapshot_id").isin(pending))
         d = _deliveries_for(deliveries, pending_archives, pending)
-        for r in ingest_directory(store, d, pending, overwrite).collect():
+        for r in load_snapshots(store, d, pending, overwrite).collect():
             loaded[r.snapshot_id] = (r.status, r.n_postings, r.n_skills)
 
     rows = []
@@ -80,6 +81,43 @@ def sync(store: Warehouse, listing: DataFrame, deliveries: DeliverySource,
     return spark.createDataFrame(rows, SYNC_SCHEMA)
 
 
+RELOAD_SCHEMA = ("snapshot_id string, corrected array<string>, status string, old_n_postings bigint, "
+                 "old_n_skills bigint, n_postings bigint, n_skills bigint")
+
+
+def reload_corrections(store: Warehouse, listing: DataFrame, deliveries: DeliverySource,
+                       staged: DataFrame, region_code: str | None = None) -> DataFrame:
+    """Loads stored snapshots anew whose archives were delivered again in
+    corrected form, which :func:`sync` passes over because they are catalogued.
+
+    ``staged`` lists the copies that were last loaded (name, size_bytes) and
+    ``deliveries`` is as in :func:`sync`.  A snapshot is only replaced once its
+    new delivery has passed validation; one that fails keeps its old facts and
+    catalog row.
+
+    Returns one row per complete, catalogued snapshot with a corrected archive:
+    their kinds (corrected), status 'ingested' or 'failed', and the catalog's
+    counts before and after."""
+    complete = complete_snapshots(listing, None, region_code)
+    found = (corrected_archives(listing, staged).groupBy("snapshot_id")
+             .agg(F.array_sort(F.collect_set("kind")).alias("corrected"))
+             .join(complete, "snapshot_id", "left_semi")
+             .join(store.catalog().select("snapshot_id", "n_postings", "n_skills"), "snapshot_id")
+             .collect())  # one row per corrected snapshot
+    ids = [r.snapshot_id for r in found]
+    after = {}
+    if ids:
+        wanted = archives(listing, region_code).where(F.col("snapshot_id").isin(ids))
+        after = {r.snapshot_id: r for r in
+                 load_snapshots(store, _deliveries_for(deliveries, wanted, ids), ids, overwrite=True).collect()}
+    rows = []
+    for r in sorted(found, key=lambda r: load_order_key(r.snapshot_id)):
+        new = after[r.snapshot_id]
+        counts = (new.n_postings, new.n_skills) if new.status == "ingested" else (r.n_postings, r.n_skills)
+        rows.append((r.snapshot_id, r.corrected, new.status, r.n_postings, r.n_skills, *counts))
+    return store.spark.createDataFrame(rows, RELOAD_SCHEMA)
+
+
 def with_totals(report: DataFrame) -> DataFrame:
     """The sync report plus a totals row (snapshot_id null, status 'total')
     summing the counts of ingested snapshots."""

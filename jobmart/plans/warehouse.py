@@ -4,28 +4,32 @@ Layout::
 
     <root>/fact_postings/snapshot_id=<id>/load_id=<run>/part-*.parquet
     <root>/fact_skills/snapshot_id=<id>/load_id=<run>/part-*.parquet
-    <root>/dim_<name>/part-*.parquet            (insert-only)
-    <root>/dim_snapshot/part-*.parquet          (the catalog, one file per run)
-
-Nothing is ever rewritten in place.  Each ingest run writes its facts under
-a new ``load_id`` and appends one catalog row per snapshot; the current
-catalog row of a snapshot is its latest one, and readers see only the facts
-of the current loads.  So a half-written run stays invisible (its catalog
+    <root>/dim_<name>/load_id=<run>/part-*.parquet                 (insert-only)
+    <root>/dim_snapshot/snapshot_id=<id>/part-*.parquet            (the catalog)
+
+Nothing is ever rewritten in place.  Each ingest run writes its facts and the
+dimension keys it saw first under a new ``load_id`` and appends one catalog row
+per snapshot; the current catalog row of a snapshot is its latest one, and
+readers see only the facts of the current loads and the keys of loads that
+the catalog names.  So a half-written run stays invisible (its catalog
 rows come last), a reload replaces a snapshot even when the new delivery is
 empty, and a lost executor or a crashed run never leaves a partially
-deleted partition behind.  Superseded loads stay on disk until an operator
-removes them.  One writer at a time.
+deleted partition behind.  Replaced and interrupted loads stay on disk until
+:meth:`Warehouse.remove_replaced_loads` takes them away.  One writer at a time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobmart import schema as S
 from jobmart.plans.star import Star
-from jobmart.session import run_together
+from jobmart.session import remove_folder, run_together
 
 _LOAD = T.StructField("load_id", T.StringType(), True)
 # Separator of the (snapshot_id, load_id) partition key; never part of either.
@@ -46,6 +50,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The loads that this object began: the only ones whose files it may delete.
+        self.own_loads: set[str] = set()
 
     # -- paths and schemas ---------------------------------------------------
 
@@ -60,11 +66,13 @@ class Warehouse:
             return _with_load(S.FACT_SKILLS_SCHEMA)
         if table == "dim_snapshot":
             return _with_load(S.CATALOG_SCHEMA)
-        return {d.name: d for d in S.ALL_DIMENSIONS}[table].schema
+        return _with_load({d.name: d for d in S.ALL_DIMENSIONS}[table].schema)
 
     TABLES = ["fact_postings", "fact_skills", *[d.name for d in S.ALL_DIMENSIONS], "dim_snapshot"]
+    FACTS = ["fact_postings", "fact_skills"]
     PARTITIONS = {"fact_postings": ["snapshot_id", "load_id"],
                   "fact_skills": ["snapshot_id", "load_id"],
+                  **{d.name: ["load_id"] for d in S.ALL_DIMENSIONS},
                   "dim_snapshot": ["snapshot_id"]}
 
     # -- creation ------------------------------------------------------------
@@ -80,10 +88,7 @@ class Warehouse:
 
         def create_table(table: str) -> None:
             empty = spark.createDataFrame([], cls.stored_schema(table))
-            writer = empty.write.mode("ignore")
-            if table in cls.PARTITIONS:
-                writer = writer.partitionBy(*cls.PARTITIONS[table])
-            writer.parquet(store.path(table))
+            empty.write.mode("ignore").partitionBy(*cls.PARTITIONS[table]).parquet(store.path(table))
 
         run_together([lambda t=t: create_table(t) for t in cls.TABLES])
         if catalog is not None:
@@ -126,18 +131,39 @@ class Warehouse:
         cols = S.FACT_POSTINGS_COLUMNS if table == "fact_postings" else S.FACT_SKILLS_COLUMNS
         return self._current(table, cols, self.current_loads())
 
-    def dimension(self, name: str) -> DataFrame:
-        return self._read(name)
+    def facts_of_load(self, table: str, load_id: str) -> DataFrame:
+        """What one load wrote, published or not."""
+        return self._read(table).where(F.col("load_id") == load_id)
+
+    def published_loads(self) -> list[str]:
+        """Every load that has a catalog row, replaced ones included: the
+        dimension keys it was first to see stay."""
+        return [r.load_id for r in self.catalog_history().where(F.col("load_id").isNotNull())
+                .select("load_id").distinct().collect()]
+
+    def dimension(self, name: str, published: list[str] | None = None) -> DataFrame:
+        """A dimension's rows, but for those of loads that were never finished.
+        ``published`` may pass :meth:`published_loads` for several reads."""
+        published = self.published_loads() if published is None else published
+        rows = self._read(name)
+        return (rows.where(F.col("load_id").isNull() | F.col("load_id").isin(published))
+                .select(*[c for c in rows.columns if c != "load_id"]))
 
     def star(self) -> Star:
-        loads = self.current_loads()
+        loads, published = self.current_loads(), self.published_loads()
         return Star(self._current("fact_postings", S.FACT_POSTINGS_COLUMNS, loads),
                     self._current("fact_skills", S.FACT_SKILLS_COLUMNS, loads),
-                    {d.name: self.dimension(d.name) for d in S.ALL_DIMENSIONS},
+                    {d.name: self.dimension(d.name, published) for d in S.ALL_DIMENSIONS},
                     self.catalog().drop("load_id"))
 
     # -- writing -------------------------------------------------------------
 
+    def begin_load(self) -> str:
+        """The id under which one run writes."""
+        load_id = uuid.uuid4().hex
+        self.own_loads.add(load_id)
+        return load_id
+
     def append_fact(self, table: str, df: DataFrame, load_id: str) -> None:
         """Appends rows of one run.  ``rebalance`` lets AQE split a snapshot
         holding a large share of the rows over several tasks and files, and
@@ -147,8 +173,11 @@ class Warehouse:
          .write.mode("append").partitionBy("snapshot_id", "load_id")
          .parquet(self.path(table)))
 
-    def append_dimension(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(name))
+    def append_dimension(self, name: str, rows: DataFrame, load_id: str | None = None) -> None:
+        """Appends keys that the dimension lacks.  Those of a load show once the
+        catalog has a row of it; those without a load show at once."""
+        (rows.withColumn("load_id", F.lit(load_id).cast("string"))
+         .write.mode("append").partitionBy("load_id").parquet(self.path(name)))
 
     def append_catalog(self, rows: DataFrame) -> None:
         """Appends catalog rows; a snapshot's latest row becomes current."""
@@ -157,3 +186,48 @@ class Warehouse:
             rows = rows.withColumn("load_id", F.lit(None).cast("string"))
         (rows.select(*cols).coalesce(1).write.mode("append")
          .partitionBy(*self.PARTITIONS["dim_snapshot"]).parquet(self.path("dim_snapshot")))
+
+    # -- removing ------------------------------------------------------------
+
+    def stored_loads(self) -> DataFrame:
+        """What lies on disk, whether readers see it or not: table_name,
+        snapshot_id, load_id, n_rows and written_at.  Only the files' footers
+        are read."""
+        parts = [self._read(t).groupBy("snapshot_id", "load_id")
+                 .agg(F.count(F.lit(1)).alias("n_rows"),
+                      F.max("_metadata.file_modification_time").alias("written_at"))
+                 .select(F.lit(t).alias("table_name"), "snapshot_id", "load_id", "n_rows", "written_at")
+                 for t in self.FACTS]
+        return parts[0].unionByName(parts[1])
+
+    def replaced_loads(self, older_than: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+        """Facts on disk that no reader will ask for again: those of snapshots
+        loaded anew, and those of interrupted loads, which no catalog row
+        covers.  ``gone_at`` is when the next load took over, or when an
+        interrupted one last wrote; ``older_than`` leaves out what readers that
+        began before may still need."""
+        order = Window.partitionBy("snapshot_id").orderBy("ingested_at", F.asc_nulls_first("load_id"))
+        history = (self.catalog_history()
+                   .select("snapshot_id", "load_id", F.lead("ingested_at").over(order).alias("replaced_at"),
+                           F.lit(True).alias("finished")))
+        gone_at = F.when(F.col("finished"), F.col("replaced_at")).otherwise(F.col("written_at"))
+        before = F.lit(dt.datetime.now(dt.timezone.utc) - older_than).cast("timestamp")
+        return (self.stored_loads().join(history, ["snapshot_id", "load_id"], "left")
+                .withColumn("gone_at", gone_at).where(F.col("gone_at") <= before)
+                .select("table_name", "snapshot_id", "load_id", "n_rows", "gone_at"))
+
+    def remove_replaced_loads(self, older_than: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+        """Deletes the facts of :meth:`replaced_loads` that this object wrote.
+
+        Returns all of them with whether they were removed; what earlier runs
+        left is only listed, for whoever looks after the storage.  Current
+        facts, dimensions and the catalog stay as they are, so readers see the
+        same before and after.  Don't run it beside a load."""
+        rows = []
+        for r in self.replaced_loads(older_than).collect():  # one row per replaced load and table
+            own = r.load_id in self.own_loads
+            if own:
+                remove_folder(self.spark, f"{self.path(r.table_name)}/snapshot_id={r.snapshot_id}/load_id={r.load_id}")
+            rows.append((r.table_name, r.snapshot_id, r.load_id, r.n_rows, r.gone_at, own))
+        return self.spark.createDataFrame(
+            rows, "table_name string, snapshot_id string, load_id string, n_rows bigint, gone_at timestamp, removed boolean")

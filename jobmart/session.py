@@ -57,6 +57,12 @@ def new_work_folder(spark: SparkSession, prefix: str) -> str:
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the calling run created itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def run_together(jobs: list[Callable[[], object]], threads: int = 6) -> None:
     """Runs independent Spark jobs from a few driver threads and waits for
     all of them, re-raising the first failure.  Small jobs overlap their

@@ -182,6 +182,52 @@ def scan_zip_csv(archives: DataFrame, columns: list[str], delimiter: str = ",",
     return paths.mapInArrow(decode, output_schema(cols))
 
 
+HEADER_SCHEMA = "snapshot_id string, kind string, path string, n_entries int, header array<string>, error string"
+
+
+def read_header(path: str, delimiter: str = ",") -> tuple[int | None, list[str] | None, str | None]:
+    """The number of files in an archive, the column names of its only one and
+    what is wrong with it.  No more than the first line is decoded."""
+    import csv
+    import io
+    import zipfile
+
+    def names(stream) -> list[str]:
+        return next(csv.reader(io.TextIOWrapper(stream, "utf-8-sig", newline=""), delimiter=delimiter), [])
+
+    try:
+        with _open(path) as raw:
+            if not path.lower().endswith(".zip"):
+                return 1, names(raw), None
+            archive = zipfile.ZipFile(raw)
+            entries = [i for i in archive.infolist() if not i.is_dir()]
+            if len(entries) != 1:
+                return len(entries), None, f"{path}: expected one CSV entry, found {len(entries)}"
+            with archive.open(entries[0]) as stream:
+                return 1, names(stream), None
+    except Exception as exc:
+        return None, None, f"{path}: {type(exc).__name__}: {exc}"
+
+
+def scan_headers(archives: DataFrame) -> DataFrame:
+    """One row per listed file (``path``, ``snapshot_id``, ``kind``) with its
+    column names, so that deliveries can be checked before any is decoded."""
+    import pyarrow as pa
+
+    ship_to_workers()
+
+    def read(batches):
+        for batch in batches:
+            rows = [dict(r, n_entries=n, header=names, error=error) for r in batch.to_pylist()
+                    for n, names, error in [read_header(r["path"])]]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
+                    ("snapshot_id", pa.string()), ("kind", pa.string()), ("path", pa.string()),
+                    ("n_entries", pa.int32()), ("header", pa.list_(pa.string())), ("error", pa.string())]))
+
+    return archives.select("snapshot_id", "kind", "path").repartition("path").mapInArrow(read, HEADER_SCHEMA)
+
+
 def decode_kinds(archives: DataFrame) -> dict[str, DataFrame]:
     """The decoded rows of each kind of listed file; skills headers bind
     regardless of case."""
