@@ -329,10 +329,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with all their columns, without those that link, also
-    over others, to a document with a smaller doc_id."""
-    later = near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that links connect, with all its columns.
+
+    The one with the smallest doc_id stays, one without an id only where no
+    other has one.  Ids may repeat: every row is judged by its own text, and of
+    rows that are equal in both one stays.  All documents without words stay."""
+    row = F.xxhash64("doc_id", "text")
+    name = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", row.alias("row"))
+    found = near_duplicates(docs.select(name.alias("doc_id"), "text")).where("n_shingles > 0")
+    later = found.where("component_id != doc_id").select("doc_id.row")
+    kept = docs.join(later, row == later.row, "left_anti")
+    again = (found.where("component_id = doc_id").groupBy("doc_id.row").agg(F.count("*").alias("n"))
+             .where("n > 1").select("row").checkpoint())
+    if not again.isEmpty():
+        one = docs.join(again, row == again.row, "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(again, row == again.row, "left_anti").unionByName(one)
+    return kept
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,11 +64,29 @@ def test_frequent_shingles_lose_no_link(spark, make_docs):
 
 
 def test_one_of_each_group_stays(spark, make_docs):
-    frame = make_docs([(1, "a b c"), (2, "A b c"), (3, None), (4, ""), (None, "a b c"), (5, "other")])
+    frame = make_docs([(1, "a b c"), (2, "A b c"), (2, "its own text"), (3, None), (3, None), (4, ""), (None, "a b c"),
+                       (None, "no id"), (None, "no  ID"), (None, "no id either"), (5, "other"), (5, "other"), (6, "OTHER")])
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "4", "5", "None"]
-    assert near_duplicates(frame.limit(0)).count() == 0
+    rows = [(r.doc_id, r.text) for r in kept.collect()]
+    nameless = [t for i, t in rows if i is None]
+    assert sorted((r for r in rows if r[0]), key=str) == [
+        (1, "a b c"), (2, "its own text"), (3, None), (3, None), (4, ""), (5, "other")]
+    assert len(nameless) == 2 and "no id either" in nameless
+    assert drop_near_duplicates(frame.limit(0)).count() == 0 and near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_groups_with_repeated_ids_keep_one_text_each(spark, make_docs):
+    docs = sample(5)
+    group = expected(docs)
+    r = random.Random(5)
+    names = {k: r.choice([None, *range(1, 40)]) for k, _ in docs}
+    frame = make_docs([(names[k], text) for k, text in docs])
+    left = [(row.doc_id, row.text) for row in drop_near_duplicates(frame).collect()]
+    component = {text: group[k][1] for k, text in docs if group[k][0]}
+    wordless = [k for k, _ in docs if not group[k][0]]
+    assert sorted(component[t] for _, t in left if t in component) == sorted(set(component.values()))
+    assert len(left) == len(set(component.values())) + len(wordless)
 
 
 def test_long_chain_is_one_component(spark):
