@@ -29,17 +29,16 @@ def assemble_dates(postings: DataFrame) -> DataFrame:
 
 
 def shape_fact_postings(with_company: DataFrame) -> DataFrame:
-    """Projects a deduplicated posting with its company to the 17 fact columns."""
-    return with_company.select(
-        "snapshot_id", "general_id",
-        region_of("snapshot_id").alias("region_code"),
-        assemble_date(*S.GRAB_PARTS).alias("grab_date"),
-        assemble_date(*S.EXPIRE_PARTS).alias("expire_date"),
-        "idcity", "idcontract", "ideducational_level", "idsector", "idexperience",
-        "idworking_hours", "idsalary",
-        parse_decimal("salaryvalue").alias("salaryvalue"),
-        "idesco_level_5", "cp2021_id_level_5", "source", "companyname",
-    )
+    """Projects a deduplicated posting with its company to the 17 fact columns.
+
+    Those whose source columns a report did not read are left out."""
+    made = {"region_code": (region_of("snapshot_id"), ["snapshot_id"]),
+            "grab_date": (assemble_date(*S.GRAB_PARTS), S.GRAB_PARTS),
+            "expire_date": (assemble_date(*S.EXPIRE_PARTS), S.EXPIRE_PARTS),
+            "salaryvalue": (parse_decimal("salaryvalue"), ["salaryvalue"])}
+    columns = [(c, *made.get(c, (F.col(c), [c]))) for c in S.FACT_POSTINGS_COLUMNS]
+    return with_company.select(*[value.alias(c) for c, value, sources in columns
+                                 if set(sources) <= set(with_company.columns)])
 
 
 def fact_postings(postings: DataFrame, companies: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ cluster and return what they read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,61 +28,62 @@ from jobmart.plans import sync as SY
 from jobmart.plans import wide as W
 from jobmart.plans.warehouse import Warehouse
 from jobmart.session import new_work_folder, shared_dir
-from jobmart.plans.star import Star, build_star, date_sql, int_sql, register_views
+from jobmart.plans.star import Star, build_star, date_sql, int_sql, register_views, stored_star
 from jobmart.sources.deliveries import read_delivery_tables
 
 
 def _deduped(spark: SparkSession, deliveries) -> DataFrame:
     """The deduplicated postings, computed once and checkpointed to the
-    shared checkpoint folder: the fact and every dimension read them, and
-    without the cut each would repeat the dedup shuffle."""
+    shared checkpoint folder for jobs that read them several times."""
     shared_dir(spark)
     return D.dedup_latest(deliveries.postings).checkpoint()
 
 
-def _star(spark: SparkSession, folder: str) -> Star:
-    """The star over the delivery tables, lazily: a job reads only the
-    columns and snapshots it uses."""
-    return build_star(read_delivery_tables(spark, folder))
+def _star(spark: SparkSession, folder: str, dimensions: Sequence[str] = (),
+          columns: Sequence[str] = ()) -> Star:
+    """The star over the delivery tables: lazy facts, so that a job reads only
+    the columns and snapshots it uses, and the named dimensions stored for
+    broadcast joins (see stored_star)."""
+    d = read_delivery_tables(spark, folder)
+    return stored_star(d, dimensions, columns) if dimensions else build_star(d)
 
 
-def _staged_star(spark: SparkSession, folder: str) -> Star:
-    """For jobs that need the fact and most dimensions together."""
-    d = read_delivery_tables(spark, folder)
-    return build_star(d, _deduped(spark, d))
+def _whole_star(spark: SparkSession, folder: str) -> Star:
+    """For jobs that need the fact and all dimensions together."""
+    return _star(spark, folder, [spec.name for spec in S.ALL_DIMENSIONS], S.POSTINGS_SOURCE_COLUMNS)
 
 
 # --- reports ---------------------------------------------------------------
 
 def green_share_by_sector(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_sector", "dim_esco_skill"])
     return R.green_share_by_sector(s.fact_postings, s.fact_skills, s.dim("dim_sector"),
                                    s.dim("dim_esco_skill"))
 
 
 def green_share_trend(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_skill"])
     return R.green_share_trend(s.fact_postings, s.fact_skills, s.dim("dim_esco_skill"))
 
 
 def digital_skill_share_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_occupation", "dim_esco_skill"])
     return R.digital_skill_share_by_occupation(
         s.fact_postings, s.fact_skills, s.dim("dim_esco_occupation"), s.dim("dim_esco_skill"))
 
 
 def salary_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_occupation"], ["salaryvalue"])
     return R.salary_by_occupation(s.fact_postings, s.dim("dim_esco_occupation"))
 
 
 def skills_per_occupation(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_occupation"])
     return R.skills_per_occupation(s.fact_postings, s.fact_skills, s.dim("dim_esco_occupation"))
 
 
 def top_occupations(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_occupation"])
     return R.top_occupations(s.fact_postings, s.dim("dim_esco_occupation"))
 
 
@@ -90,7 +93,7 @@ def top_occupations_level5(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_skills_for_occupation(spark: SparkSession, folder: str) -> DataFrame:
     """Top skills of the most frequent known level-4 occupation."""
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_occupation", "dim_esco_skill"])
     occ = s.dim("dim_esco_occupation")
     return R.top_skills_for_occupation(
         s.fact_postings, s.fact_skills, occ, s.dim("dim_esco_skill"),
@@ -98,13 +101,13 @@ def top_skills_for_occupation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_skills_all_occupations(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_occupation"])
     return R.top_skills_all_occupations(s.fact_postings, s.fact_skills,
                                         s.dim("dim_esco_occupation"))
 
 
 def postings_by_macro_sector(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_sector"])
     return R.postings_by_macro_sector(s.fact_postings, s.dim("dim_sector"))
 
 
@@ -133,7 +136,7 @@ def approx_distinct_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_sector"], ["salaryvalue"])
     return R.approx_salary_quantiles(s.fact_postings, s.dim("dim_sector"))
 
 
@@ -142,7 +145,7 @@ def skill_demand_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def occupation_contract_mix(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_occupation", "dim_contract"])
     return R.occupation_contract_mix(s.fact_postings, s.dim("dim_esco_occupation"),
                                      s.dim("dim_contract"))
 
@@ -152,17 +155,17 @@ def salary_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vacancy_duration_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_occupation"])
     return R.vacancy_duration_by_occupation(s.fact_postings, s.dim("dim_esco_occupation"))
 
 
 def company_skill_profile(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_skill"])
     return R.company_skill_profile(s.fact_postings, s.fact_skills, s.dim("dim_esco_skill"))
 
 
 def posting_lifetime_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_source"], S.EXPIRE_PARTS)
     return R.posting_lifetime_by_source(s.fact_postings, s.dim("dim_source"))
 
 
@@ -173,12 +176,12 @@ def snapshot_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def employer_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_occupation", "dim_geography"])
     return O.employer_concentration(s.fact_postings, s.dim("dim_esco_occupation"), s.dim("dim_geography"))
 
 
 def regional_specialisation(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_occupation"])
     return O.regional_specialisation(s.fact_postings, s.dim("dim_esco_occupation"))
 
 
@@ -187,13 +190,13 @@ def skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def related_occupations(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_occupation"])
     return O.related_occupations(s.fact_postings, s.fact_skills, s.dim("dim_esco_occupation"))
 
 
 def code_occupations(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_occupation"], ["cp2021_id_level_5", "idsector"])
     raw = spark.read.parquet(f"{folder.rstrip('/')}/posting_companies.parquet")
     return O.code_occupations(s.fact_postings, s.dim("dim_esco_occupation"), O.posting_titles(raw))
 
@@ -278,7 +281,7 @@ def check_orphan_skills(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return V.check_keys(_staged_star(spark, folder).tables(), V.star_keys())
+    return V.check_keys(_whole_star(spark, folder).tables(), V.star_keys())
 
 
 def id_parity(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,17 +329,17 @@ def skills_with_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def skills_with_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    skills = read_delivery_tables(spark, folder).skills
-    return RD.skills_with_attributes(F_.fact_skills(skills), DIM.dim_esco_skill(skills))
+    s = _star(spark, folder, ["dim_esco_skill"])
+    return RD.skills_with_attributes(s.fact_skills, s.dim("dim_esco_skill"))
 
 
 def wide_postings(spark: SparkSession, folder: str) -> DataFrame:
-    s = _staged_star(spark, folder)
+    s = _whole_star(spark, folder)
     return W.wide_postings(s.fact_postings, s.dimensions)
 
 
 def wide_skills(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _star(spark, folder, ["dim_esco_skill"])
     return W.wide_skills(s.fact_skills, s.fact_postings, s.dim("dim_esco_skill"))
 
 
@@ -345,21 +348,21 @@ def companies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sorted_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    s = _staged_star(spark, folder)
+    s = _whole_star(spark, folder)
     return (W.sorted_by_id(W.wide_postings(s.fact_postings, s.dimensions))
             .select("general_id", "snapshot_id"))
 
 
 def normalised_export(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the three export tables for region ITQ1 in 2025."""
-    s = _staged_star(spark, folder)
+    s = _whole_star(spark, folder)
     return W.normalised_export(s, region_code=["ITQ1"], years=[2025]).counts()
 
 
 def star_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Registers every star table as a view and answers an analyst's SQL
     question over them: postings and skill rows per macro sector."""
-    views = register_views(spark, _staged_star(spark, folder))
+    views = register_views(spark, _whole_star(spark, folder))
     return spark.sql(f"""
         SELECT ds.idmacro_sector, COUNT(DISTINCT fp.snapshot_id, fp.general_id) AS n_postings,
                COUNT(fs.idescoskill_level_3) AS n_skill_rows

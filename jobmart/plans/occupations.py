@@ -85,9 +85,10 @@ def related_occupations(fact_postings: DataFrame, fact_skills: DataFrame,
     mentions = (fact_skills.select(*KEYS, S.SKILL_KEY)
                 .join(_coded(fact_postings, dim_esco_occupation, *KEYS), KEYS)
                 .groupBy("idesco_level_4", S.SKILL_KEY).agg(F.count(F.lit(1)).alias("n")))
-    total = lambda *by: F.sum("n").over(Window.partitionBy(*by)).cast("decimal(18,0)")
+    total = lambda by: F.sum("n").over(Window.partitionBy(by)).cast("decimal(18,0)")
+    every = mentions.agg(F.sum("n").cast("decimal(18,0)")).scalar()
     typical = (mentions.select("idesco_level_4", S.SKILL_KEY,
-                               (F.col("n").cast("decimal(18,0)") * total()
+                               (F.col("n").cast("decimal(18,0)") * every
                                 > total("idesco_level_4") * total(S.SKILL_KEY)).alias("typical"))
                .where("typical")
                .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("idesco_level_4"))))

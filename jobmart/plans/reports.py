@@ -228,22 +228,19 @@ def skills_by_region(fact_skills: DataFrame, k: int = 10) -> DataFrame:
 
 def postings_by_region_month(fact_postings: DataFrame) -> DataFrame:
     """Per region and snapshot month: postings, and the ads new that month
-    (no posting in the same region's snapshot of the previous month)."""
+    (no posting in the same region's snapshot of the previous month).
+
+    The months of each ad meet in one aggregate, where each looks for the one
+    before it."""
     p = period_columns("snapshot_id")
-    posts = fact_postings.select(
-        p["region_code"].alias("region_code"), p["year"].alias("year"),
-        p["month"].alias("month"), "general_id")
-    # The same ads, moved forward one month: what "last month" means for the next one.
-    idx = F.col("year") * 12 + F.col("month")
-    carried = (posts.select(
-        "region_code", "general_id",
-        F.floor(idx / 12).cast("int").alias("year"),
-        (F.pmod(idx, F.lit(12)) + 1).cast("int").alias("month"))
-        .distinct().withColumn("_seen", F.lit(True)))
-    return (posts.join(carried, ["region_code", "year", "month", "general_id"], "left")
-            .groupBy("region_code", "year", "month")
-            .agg(F.count(F.lit(1)).alias("n_postings"),
-                 F.count_if(F.col("_seen").isNull()).alias("n_new"))
+    posts = fact_postings.select(p["region_code"].alias("region_code"), "general_id",
+                                 F.struct(p["year"].alias("year"), p["month"].alias("month")).alias("at"))
+    index = lambda at: at["year"] * 12 + at["month"]
+    ads = posts.groupBy("region_code", "general_id").agg(F.collect_list("at").alias("months"))
+    at = ads.select("region_code", F.transform("months", index).alias("seen"), F.explode("months").alias("at"))
+    known = F.col("at.month").between(1, 12) & F.array_contains("seen", index(F.col("at")) - 1)
+    return (at.groupBy("region_code", "at.year", "at.month")
+            .agg(F.count(F.lit(1)).alias("n_postings"), F.count_if(~F.coalesce(known, F.lit(False))).alias("n_new"))
             .orderBy("region_code", "year", "month"))
 
 

@@ -7,14 +7,16 @@ report can run straight off the delivered files; a stored star
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from jobmart import schema as S
 from jobmart.operators.dedup import dedup_latest
-from jobmart.operators.dimensions import dim_esco_skill, posting_dimensions
+from jobmart.operators.dimensions import build_dimension, dim_esco_skill, posting_dimensions
 from jobmart.operators.facts import attach_company, fact_skills, shape_fact_postings
+from jobmart.session import new_work_folder, run_together
 from jobmart.sources.deliveries import Deliveries
 
 
@@ -50,6 +52,36 @@ def build_star(deliveries: Deliveries, deduped: DataFrame | None = None) -> Star
     return Star(fp, fact_skills(deliveries.skills), dims)
 
 
+def stored_star(deliveries: Deliveries, dimensions: Sequence[str], columns: Sequence[str] = ()) -> Star:
+    """The star of a report that joins some dimensions, without shuffling a
+    fact by their keys.
+
+    The postings are deduplicated once, with the dimensions' columns and the
+    further source ``columns`` that the report reads; the dimensions are derived
+    from that and written to the shared work folder.  Spark then knows how small
+    they are when it plans the report, and broadcasts them if they are."""
+    spark = deliveries.postings.sparkSession
+    folder = new_work_folder(spark, "star")
+    specs = [S.DIMENSIONS_BY_NAME[d] for d in dimensions if d != S.SKILL_DIMENSION.name]
+    deduped = deliveries.postings
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    needed = {*S.KEYS, *S.GRAB_PARTS, "_row", *columns, *(c for spec in specs for c in spec.columns)}
+    deduped = dedup_latest(deduped.select(*[c for c in deduped.columns if c in needed]))
+    if specs:
+        deduped = stored(deduped, "postings")
+    tables: dict[str, DataFrame] = {spec.name: build_dimension(deduped, spec) for spec in specs}
+    if S.SKILL_DIMENSION.name in dimensions:
+        tables[S.SKILL_DIMENSION.name] = dim_esco_skill(deliveries.skills)
+    small: dict[str, DataFrame] = {}
+    run_together([lambda n=n, t=t: small.update({n: stored(t, n)}) for n, t in tables.items()])
+    fp = shape_fact_postings(attach_company(deduped, deliveries.companies))
+    return Star(fp, fact_skills(deliveries.skills), small)
+
+
 # ---------------------------------------------------------------------------
 # The same star tables in DuckDB SQL, over views named after the delivery
 # tables (job_postings, posting_companies, posting_skills).  Tests prefix a

@@ -5,6 +5,7 @@ combine per posting before the fact-to-fact shuffle."""
 import pytest
 
 from folders import data_dir
+from jobmart.plans import jobs
 from jobmart.plans import reports as R
 from jobmart.plans.ingest import ingest_directory
 from jobmart.plans.read import filter_postings, skills_with_postings
@@ -94,3 +95,18 @@ def test_company_profile_broadcasts_only_the_top_names(star):
     plan = executed(R.company_skill_profile(fp, fs, star.dim("dim_esco_skill")))
     assert "TakeOrderedAndProject" in plan
     assert "partial_count(1)" in plan
+
+
+@pytest.mark.parametrize("name", ["top_occupations", "postings_by_macro_sector", "green_share_by_sector",
+                                  "skills_per_occupation"])
+def test_reports_shuffle_no_fact_by_a_dimension_key(spark, name):
+    # A low threshold stands in for large facts; the stored dimensions are below it.
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "60000")
+    try:
+        plan = executed(getattr(jobs, name)(spark, data_dir("sf0.001"))).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    keys = ["idsector", "idesco_level_5", "idescoskill_level_3"]
+    assert not any(f"hashpartitioning({k}#" in plan for k in keys)
+    assert "job_postings.parquet" not in plan  # deduplicated once, before
