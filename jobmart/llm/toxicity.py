@@ -2,9 +2,9 @@
 
 Terms are the words of a text and the beginnings of longer words, which catch
 inflected forms.  The terms that toxic and other labelled documents differ in
-most enter a factorization machine: each has a weight and a short vector, and
-the product of two vectors is the weight of the pair, so a word can count for
-more next to another one.
+most enter a factorization machine, those that differ alone and those that
+differ together: each has a weight and a short vector, and the product of two
+vectors is the weight of the pair, so harmless words can be toxic side by side.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ SLOTS = 1 << 22
 BEGINNINGS = (5, 7)
 #: Labelled documents that the model is fitted on, at most.
 FIT_ROWS = 12_000
+#: Terms in the model, at most.
+MOST_TERMS = 4096
+#: Terms that are searched for pairs, at most: the ones most tied to toxic texts.
+PAIRED = 1024
 THRESHOLD = 0.3
 
 
@@ -46,22 +50,47 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return key % SLOTS, np.zeros(len(key)), np.searchsorted(key // SLOTS, np.arange(len(column) + 1))
 
 
+def _contrast(a: np.ndarray, b: np.ndarray, n1: float, n0: float) -> tuple[np.ndarray, np.ndarray]:
+    """How much more often something is in toxic texts (a of n1) than in others
+    (b of n0): the log of the ratio, and the surplus in standard deviations."""
+    odds = np.log((a + 0.5) / (n1 + 1)) - np.log((b + 0.5) / (n0 + 1))
+    return odds, (a - (a + b) * n1 / (n1 + n0)) / (np.sqrt((a + b) * n1 * n0) / (n1 + n0) + 1e-9)
+
+
+def _paired_terms(label: np.ndarray, found: list[np.ndarray], likely: np.ndarray, n1: float, n0: float) -> np.ndarray:
+    """The terms among likely ones that mark toxic texts only in pairs."""
+    both = np.zeros((2, len(likely), len(likely)), np.float32)
+    for k in range(0, len(found) if len(likely) else 0, 1000):
+        rows = np.stack([np.isin(likely, f, kind="sort") for f in found[k:k + 1000]]).astype(np.float32)
+        for side in (0, 1):
+            own = rows[label[k:k + 1000] == side]
+            both[side] += own.T @ own
+    odds, surplus = _contrast(both[1], both[0], n1, n0)
+    alone = np.diag(odds)
+    # Together they must say clearly more than either does; half a million pairs are tried.
+    found_pairs = (odds > 1.5) & (surplus > 7) & (odds > 1 + np.maximum(alone[:, None], alone[None, :]))
+    return likely[found_pairs.any(0)]
+
+
 class FactorizationMachine:
     """Scores documents by the presence of chosen terms and of their pairs."""
 
     def __init__(self, label: np.ndarray, found: list[np.ndarray], rank: int = 4,
-                 most_terms: int = 4096, steps: int = 300):
+                 most_terms: int = MOST_TERMS, steps: int = 300):
         flat = np.concatenate(found) if found else np.zeros(0, np.int64)
         doc = np.repeat(np.arange(len(found)), [len(f) for f in found])
         toxic = label[doc] > 0 if len(doc) else np.zeros(0, bool)
         n1, n0 = max(1.0, label.sum()), max(1.0, len(label) - label.sum())
         a = np.bincount(flat[toxic], minlength=SLOTS)
         b = np.bincount(flat[~toxic], minlength=SLOTS)
-        odds = np.log((a + 0.5) / (n1 + 1)) - np.log((b + 0.5) / (n0 + 1))
+        odds, surplus = _contrast(a, b, n1, n0)
         # Terms whose share differs clearly and is no chance of a few documents.
-        strong = np.flatnonzero((np.abs(odds) > 1.5) & (np.abs(a - (a + b) * n1 / (n1 + n0))
-                                                       > 4 * np.sqrt((a + b) * n1 * n0) / (n1 + n0)))
-        strong = np.sort(strong[np.argsort(-np.abs(odds[strong]) * np.sqrt(a + b)[strong], kind="stable")][:most_terms])
+        strong = np.flatnonzero((np.abs(odds) > 1.5) & (np.abs(surplus) > 4))
+        strong = strong[np.argsort(-np.abs(odds[strong]) * np.sqrt(a + b)[strong], kind="stable")][:most_terms]
+        rest = np.where(np.isin(np.arange(SLOTS), strong), 0, surplus)
+        likely = np.argsort(-rest, kind="stable")[:PAIRED]
+        paired = _paired_terms(label, found, np.sort(likely[rest[likely] > 4]), n1, n0)
+        strong = np.sort(np.concatenate([strong[:most_terms - len(paired)], paired]))
         self.place = np.full(SLOTS, -1, np.int16)
         self.place[strong] = np.arange(len(strong))
         self.weight = np.zeros(len(strong), np.float32)

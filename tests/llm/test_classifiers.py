@@ -53,6 +53,22 @@ def test_toxicity_on_held_out_rows(spark, make_docs):
     assert {r.score for r in toxicity(docs, none).collect()} == {0.5}
 
 
+def test_two_words_that_are_toxic_only_together(spark, make_docs):
+    r = random.Random(8)
+    docs, labels = [], []
+    for k in range(1500):
+        words = ["".join(r.choice("aeioulmnrst") for _ in range(r.randint(2, 7))) for _ in range(60)]
+        kind = k % 5  # both words, one of them, or none
+        for at, word, kinds in ((5, "strangers", (0, 1, 2)), (40, "vanish", (0, 3))):
+            if kind in kinds:
+                words[at] = word
+        docs.append((k, " ".join(words)))
+        labels.append((k, int(kind == 0)))
+    docs, labels = make_docs(docs), spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    rows = toxicity(docs, fit_toxicity(docs, labels.where("doc_id < 1000"))).where("doc_id >= 1000").collect()
+    assert sum(r.predicted == (r.doc_id % 5 == 0) for r in rows) >= 0.98 * len(rows)
+
+
 def test_quality_on_held_out_rows(spark, make_docs):
     docs, labels = labelled(spark, make_docs)
     model = fit_quality(docs, labels.where("doc_id < 400"))
