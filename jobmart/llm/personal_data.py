@@ -39,6 +39,9 @@ _CONTEXT = re.compile(r"([^\W\d_]{2,20})([\s\W]{0,8}[=:#\"'(<\[][\s\W]{0,8})$")
 #: Values that are seeds: 32 characters or more with letters and digits.
 _SEED = re.compile(r"(?=.*[A-Za-z])(?=.*[0-9])[A-Za-z0-9]{32,}")
 
+#: Words before values that look random but are no secret.
+PUBLIC = {"checksum", "checksums", "commit", "digest", "etag", "fingerprint", "hash", "integrity", "revision", "sha"}
+
 ROUNDS = 3
 TRUSTED = 0.7
 #: Seeds under a trusted pattern, at least.
@@ -92,10 +95,11 @@ def base_spans(text: str) -> list[Span]:
 
 
 def contexts(text: str) -> Iterator[tuple[str, int, int]]:
-    """Pattern, start and end of every value that stands in a context."""
+    """Pattern, start and end of every value that stands in a context, but for
+    those that name a checksum or the like."""
     for m in _VALUE.finditer(text):
         before = _CONTEXT.search(text[max(0, m.start() - 40):m.start()])
-        if before:
+        if before and before[1].lower() not in PUBLIC:
             yield before[1].lower() + re.sub(r"\s+", "", before[2]), *m.span()
 
 

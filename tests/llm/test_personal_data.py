@@ -72,3 +72,10 @@ def test_table_of_patterns_gives_the_same(spark, make_docs):
     for work in (personal_data, mask_personal_data):
         one, other = work(frame, patterns), work(frame, table)
         assert one.columns == other.columns and sorted(map(str, one.collect())) == sorted(map(str, other.collect()))
+
+
+def test_checksums_are_no_secrets(spark, make_docs):
+    # Made-up checksums and keys.
+    value = lambda k: f"{k:02d}ab" * 10
+    docs = make_docs([(k, f"checksum: {value(k)} and apikey={value(k + 40)}") for k in range(8)])
+    assert trusted_patterns(docs) == {"apikey="}
