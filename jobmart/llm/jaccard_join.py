@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from jobmart.llm.components import connected_components
 from jobmart.llm.packed import by_part, pack, shuffle_parts, split, unpack
-from jobmart.llm.tables import describe, read_table
+from jobmart.llm.tables import describe, read_table, tidy
 from jobmart.llm.words import SPACED, Block, blocks, hash_spans, mix, windows
 
 WIDTH = 5
@@ -197,7 +197,7 @@ def _prefixes(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shared_shingles(docs: DataFrame) -> DataFrame:
     """The texts that may link with another one; SHARED names the columns."""
     parts = shuffle_parts(docs)
-    scattered = docs.select("text").mapInArrow(_scatter(parts), PACKED)
+    scattered = docs.select("text").mapInArrow(tidy(_scatter(parts)), PACKED)
     spread = by_part(scattered, parts, _spread(parts), PACKED)
     return by_part(spread, parts, _prefixes, SHARED)
 

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from jobmart.llm.tables import tidy
+
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """values[bounds[i]:bounds[i + 1]] as binary value i."""
@@ -37,7 +39,7 @@ def by_part(rows: DataFrame, parts: int,
         if own:
             yield from gathered(own)
 
-    return rows.repartitionById(parts, "part").mapInArrow(run, schema)
+    return rows.repartitionById(parts, "part").mapInArrow(tidy(run), schema)
 
 
 def shuffle_parts(df: DataFrame) -> int:

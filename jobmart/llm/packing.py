@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobmart.llm.packed import pack
-from jobmart.llm.tables import read_table
+from jobmart.llm.tables import read_table, tidy
 from jobmart.llm.token_ids import coder, tokenizer_file
 from jobmart.llm.words import blocks
 
 LENGTH = 2048
 END = 1
-#: Pieces that are packed together, at most.
+#: Pieces that are packed together, at most, and the bytes of their rows.
 GROUP = 1 << 16
+GROUP_BYTES = 16 << 20
 
 PIECE = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
@@ -56,7 +57,7 @@ def pieces(docs: DataFrame, tokenizer: Broadcast, length: int = LENGTH, with_ids
                            pa.array(np.diff(edges)), pa.array(crc, pa.int64()), pa.array(size[doc])]
                 yield pa.RecordBatch.from_arrays(columns + [pack(ids, edges)] * with_ids, schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(tidy(run), schema)
 
 
 def first_fit_decreasing(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +103,7 @@ def packed_sequences(found: DataFrame, length: int = LENGTH, group: int = GROUP)
 
         for batch in batches:
             waiting.append(batch)
-            if sum(b.num_rows for b in waiting) >= group:
+            if sum(b.num_rows for b in waiting) >= group or sum(b.nbytes for b in waiting) >= GROUP_BYTES:
                 yield from packed().to_batches()
                 next_id += sum(b.num_rows for b in waiting)
                 waiting = []
@@ -112,7 +113,7 @@ def packed_sequences(found: DataFrame, length: int = LENGTH, group: int = GROUP)
     # The order makes a repeated task pack the same way.
     draw = F.xxhash64("doc_id", "start")
     return (found.repartition(draw).sortWithinPartitions(draw, "doc_id", "start", "ids_crc32")
-            .mapInArrow(run, schema))
+            .mapInArrow(tidy(run), schema))
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,6 +19,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def release_memory() -> None:
+    """Gives memory that was freed back to the system.  Workers and the driver
+    live on, and without this each keeps the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+         ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The same function for mapInArrow, releasing memory when its task ends."""
+
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+
+    return tidied
+
+
 def describe(docs: DataFrame, fields: str, columns: Callable[[pa.Array], list]) -> DataFrame:
     """One row per document: its doc_id and the given fields, computed from
     whole texts.  columns takes a text array and gives one array per field;
@@ -32,7 +53,7 @@ def describe(docs: DataFrame, fields: str, columns: Callable[[pa.Array], list])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), *map(as_array, columns(batch.column("text")))], names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(tidy(run), schema)
 
 
 def keep_rows(docs: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -43,7 +64,7 @@ def keep_rows(docs: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> Data
             if batch.num_rows:
                 yield batch.filter(pa.array(wanted(batch.column("text"))))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy(run), docs.schema)
 
 
 def as_array(values) -> pa.Array:
