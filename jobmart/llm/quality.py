@@ -67,6 +67,9 @@ class QualityModel:
         back = max(1, int(len(label) * CALIBRATION))
         if len(label) < 2 * back + 2 or label.min() == label.max():
             return
+        # Rows come in the table's order, which may follow their quality.
+        order = np.random.default_rng(1).permutation(len(label))
+        label, number, value = label[order], [number[k] for k in order], [value[k] for k in order]
         flat, share = np.concatenate(number[back:]).astype(np.int64), np.concatenate(value[back:])
         doc = np.repeat(np.arange(len(label) - back), [len(x) for x in number[back:]])
         y, bias = label[back:], np.zeros(1, np.float32)
