@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.llm.labelled import Adam, labelled_sample, sigmoid
-from jobmart.llm.tables import describe, keep_rows, read_table
+from jobmart.llm.tables import describe, keep_rows, read_table, release_memory
 from jobmart.llm.words import SPACED, Block, blocks, hash_spans, windows
 
 SLOTS = 1 << 15
@@ -154,7 +154,9 @@ def _judged(model: QualityModel, column: pa.Array) -> list[np.ndarray]:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> QualityModel:
     """A model fitted on at most rows labelled documents."""
-    return QualityModel(*labelled_sample(docs, labels, "quality", rows, _features))
+    model = QualityModel(*labelled_sample(docs, labels, "quality", rows, _features))
+    release_memory()
+    return model
 
 
 def quality_rules(docs: DataFrame, model: QualityModel) -> DataFrame:
