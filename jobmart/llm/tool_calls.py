@@ -8,29 +8,44 @@ the tools' schemas and written as canonical JSON.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TYPES = {"string": str, "boolean": bool, "integer": int, "number": (int, float), "object": dict, "array": list}
+_TYPES = {"string": str, "boolean": bool, "integer": int, "number": (int, float), "object": dict, "array": list,
+          "null": type(None)}
+
+
+def _is(value, kind: str) -> bool:
+    """Whether a value has a JSON type; true and false are no numbers, and a
+    type that JSON schemas don't know allows everything."""
+    return isinstance(value, _TYPES.get(kind, object)) and (not isinstance(value, bool) or kind not in ("integer", "number"))
 
 
 def argument_problem(arguments: str | None, schema: str | None) -> str | None:
     """What keeps arguments from fitting a tool's JSON schema, or None.
 
-    The schema may name required fields, and properties with a type and an
-    enum; with additionalProperties false no other field is allowed."""
+    The schema may name required fields, and properties with a type, or a list
+    of types, and an enum; with additionalProperties false no other field is
+    allowed.  NaN and numbers beyond a double's range are no JSON."""
     if schema is None:
         return "unknown tool"
     try:
         values = json.loads(arguments or "")
+        canonical(values)
     except (ValueError, RecursionError):
         return "arguments are no JSON"
     if not isinstance(values, dict):
         return "arguments are no object"
-    wanted = json.loads(schema)
+    try:
+        wanted = json.loads(schema)
+    except ValueError:
+        wanted = None
+    if not isinstance(wanted, dict):
+        return "the tool's schema is no JSON object"
     properties = wanted.get("properties", {})
     for name in sorted(set(wanted.get("required", [])) - values.keys()):
         return f"missing {name}"
@@ -40,17 +55,23 @@ def argument_problem(arguments: str | None, schema: str | None) -> str | None:
             if wanted.get("additionalProperties", True) is False:
                 return f"unexpected {name}"
             continue
-        kind = own.get("type")
-        if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
-            return f"{name} is no {kind}"
+        kinds = own.get("type", [])
+        kinds = [kinds] if isinstance(kinds, str) else kinds
+        if kinds and not any(_is(value, kind) for kind in kinds):
+            return f"{name} is no {' or '.join(kinds)}"
         if "enum" in own and value not in own["enum"]:
             return f"{name} has an unknown value"
     return None
 
 
+def escaped(text: str) -> str:
+    """Halves of surrogate pairs, which UTF-8 can't hold, as JSON writes them."""
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", text)
+
+
 def canonical(value) -> str:
     """JSON with sorted keys and no spare white space."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
@@ -109,7 +130,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
                     problem = "calls need each other"
                 if problem is None and not r["answered"]:
                     problem = "no result"
-                problems.append(problem or "")
+                problems.append(escaped(problem or ""))
                 records.append("" if problem else canonical(
                     {"id": r["call_id"], "name": r["name"], "arguments": json.loads(r["arguments"]),
                      "result": r["content"]}))

@@ -2,7 +2,7 @@
 
 import json
 
-from jobmart.llm.tool_calls import call_levels, link_tool_calls
+from jobmart.llm.tool_calls import argument_problem, call_levels, canonical, link_tool_calls
 
 SCHEMA = json.dumps({"required": ["q"], "additionalProperties": False,
                      "properties": {"q": {"type": "string", "enum": ["a", "é"]}, "n": {"type": "integer"}}})
@@ -36,3 +36,18 @@ def test_calls_meet_results_in_order(spark):
 def test_long_chain(spark):
     calls = spark.range(200).selectExpr("1 as conv_id", "id as call_id", "nullif(id - 1, -1) as after")
     assert {r.call_id: r.level for r in call_levels(calls).collect()} == {k: k for k in range(200)}
+
+
+def test_unusual_arguments_and_schemas(spark):
+    schema = json.dumps({"properties": {"q": {"type": ["string", "null"]}, "n": {"type": "null"}, "x": {"type": "new"}}})
+    assert argument_problem('{"q": null, "n": null, "x": [true]}', schema) is None
+    assert argument_problem('{"q": 1}', schema) == "q is no string or null"
+    for text in ('{"q": NaN}', '{"q": -Infinity}', '{"q": 1e999}'):
+        assert argument_problem(text, schema) == "arguments are no JSON"
+    assert argument_problem("{}", "{") == argument_problem("{}", "[]") == "the tool's schema is no JSON object"
+    assert json.loads(canonical({"q": "\ud800", "r": "🙂"})) == {"q": "\ud800", "r": "🙂"}
+    calls = spark.createDataFrame([(1, 0, "a", "t", '{"q": "\\ud800"}', None, "x"), (1, 0, "b", "t", '{"\\ud800": 1}', None, "x")], CALLS)
+    results = spark.createDataFrame([(1, "a", "r"), (1, "b", "r")], "conv_id bigint, call_id string, content string")
+    tools = spark.createDataFrame([("t", '{"properties": {"q": {}}, "additionalProperties": false}')], "name string, schema string")
+    rows = {r.call_id: r for r in link_tool_calls(calls, results, tools).collect()}
+    assert json.loads(rows["a"].record)["arguments"] == {"q": "\ud800"} and rows["b"].problem == "unexpected \\ud800"
