@@ -25,7 +25,7 @@ FIT_ROWS = 12_000
 #: Terms in the model, at most.
 MOST_TERMS = 4096
 #: Terms that are searched for pairs, at most: the ones most tied to toxic texts.
-PAIRED = 1024
+PAIRED = 256
 THRESHOLD = 0.3
 
 
@@ -61,13 +61,18 @@ def _paired_terms(label: np.ndarray, found: list[np.ndarray], likely: np.ndarray
     """The terms among likely ones that mark toxic texts only in pairs."""
     both = np.zeros((2, len(likely), len(likely)), np.float32)
     for k in range(0, len(found) if len(likely) else 0, 1000):
-        rows = np.stack([np.isin(likely, f, kind="sort") for f in found[k:k + 1000]]).astype(np.float32)
+        part = found[k:k + 1000]
+        flat, doc = np.concatenate(part), np.repeat(np.arange(len(part)), [len(f) for f in part])
+        at = np.minimum(np.searchsorted(likely, flat), len(likely) - 1)
+        hit = likely[at] == flat
+        rows = np.zeros((len(part), len(likely)), np.float32)
+        rows[doc[hit], at[hit]] = 1
         for side in (0, 1):
             own = rows[label[k:k + 1000] == side]
             both[side] += own.T @ own
     odds, surplus = _contrast(both[1], both[0], n1, n0)
     alone = np.diag(odds)
-    # Together they must say clearly more than either does; half a million pairs are tried.
+    # Together they must say clearly more than either does; tens of thousands of pairs are tried.
     found_pairs = (odds > 1.5) & (surplus > 7) & (odds > 1 + np.maximum(alone[:, None], alone[None, :]))
     return likely[found_pairs.any(0)]
 
