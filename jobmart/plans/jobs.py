@@ -25,6 +25,7 @@ from jobmart.plans import ingest as I
 from jobmart.plans import manifest as M
 from jobmart.plans import occupations as O
 from jobmart.plans import sync as SY
+from jobmart.plans import vacancies as VC
 from jobmart.plans import wide as W
 from jobmart.plans.warehouse import Warehouse
 from jobmart.session import new_work_folder, shared_dir
@@ -197,10 +198,35 @@ def related_occupations(spark: SparkSession, folder: str) -> DataFrame:
 def code_occupations(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
     s = _star(spark, folder, ["dim_esco_occupation"], ["cp2021_id_level_5", "idsector"])
-    raw = spark.read.parquet(f"{folder.rstrip('/')}/posting_companies.parquet")
+    raw = _table(spark, folder, "posting_companies")
     return O.code_occupations(s.fact_postings, s.dim("dim_esco_occupation"), O.posting_titles(raw))
 
 
+def skill_salary_premium(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder, ["dim_esco_occupation"], ["salaryvalue"])
+    return O.skill_salary_premium(s.fact_postings, s.fact_skills, s.dim("dim_esco_occupation"))
+
+
+def forecast_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts the latest delivered month from the months before it, so that
+    the forecast can be held against what came."""
+    shared_dir(spark)
+    s = _star(spark, folder, ["dim_esco_occupation"])
+    latest = _table(spark, folder, "job_postings").agg(F.max(O.month_number())).scalar()
+    return O.forecast_demand(s.fact_postings, s.dim("dim_esco_occupation"), latest)
+
+
+def match_vacancies(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return VC.match_vacancies(_star(spark, folder).fact_postings,
+                              O.first_titles(_table(spark, folder, "posting_companies")))
+
+
+def ad_history(spark: SparkSession, folder: str) -> DataFrame:
+    d = read_delivery_tables(spark, folder)
+    return VC.ad_history(build_star(d).fact_postings, d.postings.where("general_id IS NOT NULL"))
+
+
 # --- readers and transforms ------------------------------------------------
 
 def read_postings(spark: SparkSession, folder: str) -> DataFrame:

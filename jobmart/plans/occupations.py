@@ -1,16 +1,18 @@
 """Reports that compare occupations: who hires for them, where they are in
-demand, which skills they share, and which occupation an uncoded posting has.
+demand and will be next, which skills they share or pay for, and which
+occupation an uncoded posting has.
 
 Occupations are level-4 ESCO codes, found through the stored dimension.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart import schema as S
 from jobmart.functions.columns import WHITE_SPACE, clean_text
+from jobmart.functions.snapshots import period_columns
 
 KEYS = S.KEYS
 
@@ -100,12 +102,79 @@ def related_occupations(fact_postings: DataFrame, fact_skills: DataFrame,
                     (F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))).alias("similarity")))
 
 
-def posting_titles(raw_postings: DataFrame) -> DataFrame:
-    """Title of each ad's first raw row, in lower case and trimmed."""
+def skill_salary_premium(fact_postings: DataFrame, fact_skills: DataFrame,
+                         dim_esco_occupation: DataFrame) -> DataFrame:
+    """Per skill: the paid postings that ask for it, and the mean of their
+    salaries relative to the mean salary of their occupation (above 1: better
+    pay than is usual for the work).
+
+    Paid postings state a salary above 0 and have a known occupation.  Salaries
+    are summed per skill and occupation before they are compared, so only these
+    sums meet the occupations' means."""
+    paid = _coded(fact_postings.where("salaryvalue > 0"), dim_esco_occupation, *KEYS, "salaryvalue")
+    usual = paid.groupBy("idesco_level_4").agg(F.avg("salaryvalue").alias("usual"))
+    return (fact_skills.select(*KEYS, S.SKILL_KEY).join(paid, KEYS)
+            .groupBy(S.SKILL_KEY, "idesco_level_4")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("salaryvalue").alias("salaries"))
+            .join(usual, "idesco_level_4").groupBy(S.SKILL_KEY)
+            .agg(F.sum("n").alias("n_postings"),
+                 (F.sum(F.col("salaries") / F.col("usual")) / F.sum("n")).alias("salary_ratio")))
+
+
+def month_number(snapshot_id: str = "snapshot_id") -> Column:
+    """Months since year 0 of a snapshot's period, so that they can be counted."""
+    period = period_columns(snapshot_id)
+    return period["year"] * 12 + period["month"]
+
+
+def forecast_demand(fact_postings: DataFrame, dim_esco_occupation: DataFrame, target: Column) -> DataFrame:
+    """Postings to expect in the month ``target`` (see :func:`month_number`),
+    per region and occupation with postings in any month before.
+
+    The forecast weighs the last month's postings with the mean of all months
+    before the target.  Both weights come from least squares over all regions,
+    occupations and earlier months, each forecast from the months before it.
+    Where these can't tell the weights, as with two months or fewer, the last
+    month is repeated.  Later months are never read."""
+    cell = ["region_code", "idesco_level_4"]
+    counts = (_coded(fact_postings, dim_esco_occupation, "region_code", "snapshot_id")
+              .withColumn("month", month_number()).where(F.col("month") < target)
+              .groupBy(*cell, "month").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    begin = counts.agg(F.min("month")).scalar()
+    before = Window.partitionBy(*cell).orderBy("month")
+    months = (counts.groupBy(*cell)
+              .agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("by_month"))
+              .select(*cell, "by_month", F.explode(F.sequence(begin, target)).alias("month"))
+              .select(*cell, "month", F.coalesce(F.col("by_month")[F.col("month")], F.lit(0)).cast("double").alias("n"))
+              .select(*cell, "month", "n", F.lag("n").over(before).alias("last"),
+                      F.avg("n").over(before.rowsBetween(Window.unboundedPreceding, -1)).alias("mean"))
+              .where("mean > 0"))
+    product = lambda a, b: F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}")
+    sums = months.where(F.col("month") < target).agg(
+        product("last", "last"), product("last", "mean"), product("mean", "mean"),
+        product("last", "n"), product("mean", "n"))
+    # The normal equations of two weights; equal columns leave no determinant.
+    determinant = F.expr("last_last * mean_mean - last_mean * last_mean")
+    solvable = determinant > 1e-9 * F.expr("last_last * mean_mean")
+    weights = sums.select(F.when(solvable, F.struct(
+        (F.expr("last_n * mean_mean - mean_n * last_mean") / determinant).alias("last"),
+        (F.expr("mean_n * last_last - last_n * last_mean") / determinant).alias("mean"))).alias("w")).scalar()
+    weighed = weights["last"] * F.col("last") + weights["mean"] * F.col("mean")
+    return (months.where(F.col("month") == target)
+            .select(*cell, F.greatest(F.coalesce(weighed, "last"), F.lit(0.0)).alias("forecast")))
+
+
+def first_titles(raw_postings: DataFrame) -> DataFrame:
+    """Title of each ad's first raw row, as delivered."""
     return (raw_postings.select("snapshot_id", clean_text("general_id").alias("general_id"), "title", "file_row")
             .where(F.col("general_id").isNotNull()).groupBy(*KEYS)
             .agg(F.min(F.struct("file_row", "title")).alias("first"))
-            .select(*KEYS, F.lower(F.trim("first.title", F.lit(WHITE_SPACE))).alias("title")))
+            .select(*KEYS, "first.title"))
+
+
+def posting_titles(raw_postings: DataFrame) -> DataFrame:
+    """Title of each ad's first raw row, in lower case and trimmed."""
+    return first_titles(raw_postings).withColumn("title", F.lower(F.trim("title", F.lit(WHITE_SPACE))))
 
 
 def code_occupations(fact_postings: DataFrame, dim_esco_occupation: DataFrame,
@@ -153,6 +222,13 @@ SELECT region_code, idesco_level_4, n AS n_postings,
        / (sum(n) OVER (PARTITION BY idesco_level_4) / sum(n) OVER ()) AS location_quotient
 FROM (SELECT region_code, idesco_level_4, count(*) AS n FROM {_CODED_SQL} GROUP BY ALL)"""
 
+SKILL_SALARY_PREMIUM_SQL = f"""
+SELECT idescoskill_level_3, count(*) AS n_postings, avg(ratio) AS salary_ratio
+FROM fact_skills JOIN (SELECT snapshot_id, general_id,
+                              salaryvalue / avg(salaryvalue) OVER (PARTITION BY idesco_level_4) AS ratio
+                       FROM {_CODED_SQL} WHERE salaryvalue > 0) USING (snapshot_id, general_id)
+GROUP BY ALL"""
+
 SKILL_COOCCURRENCE_SQL = """
 , singles AS (SELECT idescoskill_level_3 AS s, count(*) AS n FROM fact_skills GROUP BY ALL)
 SELECT skill_a, skill_b, n_both, a.n AS n_a, b.n AS n_b,
