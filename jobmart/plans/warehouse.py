@@ -6,6 +6,7 @@ Layout::
     <root>/fact_skills/snapshot_id=<id>/load_id=<run>/part-*.parquet
     <root>/dim_<name>/load_id=<run>/part-*.parquet                 (insert-only)
     <root>/dim_snapshot/snapshot_id=<id>/part-*.parquet            (the catalog)
+    <root>/layout/part-*.parquet                (only where facts are in buckets)
 
 Nothing is ever rewritten in place.  Each ingest run writes its facts and the
 dimension keys it saw first under a new ``load_id`` and appends one catalog row
@@ -16,12 +17,22 @@ rows come last), a reload replaces a snapshot even when the new delivery is
 empty, and a lost executor or a crashed run never leaves a partially
 deleted partition behind.  Replaced and interrupted loads stay on disk until
 :meth:`Warehouse.remove_replaced_loads` takes them away.  One writer at a time.
+
+A store may keep both facts in buckets by ad.  Skills then meet their postings
+without a shuffle, at the price of one file per snapshot and bucket.  Sessions
+that read it need ``spark.sql.requireAllClusterKeysForCoPartition`` set to false,
+since facts also join by snapshot, which no bucket is made of.  A bucketed
+scan runs one task per bucket, so choose a number that keeps a bucket of all
+snapshots together within what one task can sort: 4,000 for a few terabytes, and
+none for a store that fits a few machines.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +40,7 @@ from pyspark.sql import types as T
 
 from jobmart import schema as S
 from jobmart.plans.star import Star
-from jobmart.session import remove_folder, run_together
+from jobmart.session import folder_exists, remove_folder, run_together
 
 _LOAD = T.StructField("load_id", T.StringType(), True)
 # Separator of the (snapshot_id, load_id) partition key; never part of either.
@@ -78,13 +89,20 @@ class Warehouse:
     # -- creation ------------------------------------------------------------
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str,
-               catalog: DataFrame | None = None) -> "Warehouse":
+    def create(cls, spark: SparkSession, root: str, catalog: DataFrame | None = None,
+               buckets: int | None = None) -> "Warehouse":
         """Creates the 14 empty tables where absent and returns the store.
 
+        ``buckets`` keeps the facts in that many buckets by ad.  The store
+        remembers it; it can't be changed for a store that exists.
+
         ``catalog`` takes over the catalog rows of an earlier store, so the
         snapshots it lists count as loaded (their facts stay where they are)."""
         store = cls(spark, root)
+        if buckets is not None and not folder_exists(spark, store.path("fact_postings")):
+            spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(store.path("layout"))
+        if buckets is not None and store.buckets != buckets:
+            raise ValueError(f"the store at {store.root} has {store.buckets or 'no'} buckets, not {buckets}")
 
         def create_table(table: str) -> None:
             empty = spark.createDataFrame([], cls.stored_schema(table))
@@ -101,6 +119,33 @@ class Warehouse:
         return (self.spark.read.schema(self.stored_schema(table))
                 .option("basePath", self.path(table)).parquet(self.path(table)))
 
+    @cached_property
+    def buckets(self) -> int | None:
+        """How many buckets by ad each fact has; None without buckets."""
+        if not folder_exists(self.spark, self.path("layout")):
+            return None
+        return self.spark.read.parquet(self.path("layout")).first().buckets
+
+    def _bucketed(self, table: str) -> str:
+        """Name of a bucketed fact in the session's catalog, which is where Spark
+        looks for buckets.  The entry only points at the store's files and is
+        made anew wherever it is missing."""
+        name = f"{table}_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.stored_schema(table))
+        location = self.path(table).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                       f"PARTITIONED BY ({', '.join(self.PARTITIONS[table])}) "
+                       f"CLUSTERED BY (general_id) INTO {self.buckets} BUCKETS LOCATION '{location}'")
+        return name
+
+    def _read_fact(self, table: str) -> DataFrame:
+        """All loads of a fact, with its buckets if it has any."""
+        if self.buckets is None:
+            return self._read(table)
+        name = self._bucketed(table)
+        self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")  # other sessions write too
+        return self.spark.table(name)
+
     def catalog_history(self) -> DataFrame:
         """Every catalog row ever written, superseded ones included."""
         return self._read("dim_snapshot")
@@ -124,7 +169,7 @@ class Warehouse:
         """Rows of the current loads.  The filter reads only the two partition
         columns, so superseded and unpublished loads are pruned at listing."""
         key = F.concat_ws(_SEP, F.col("snapshot_id"), F.col("load_id"))
-        return self._read(table).where(key.isin(loads)).select(*cols)
+        return self._read_fact(table).where(key.isin(loads)).select(*cols)
 
     def fact(self, table: str) -> DataFrame:
         """Current rows of a fact."""
@@ -168,6 +213,13 @@ class Warehouse:
         """Appends rows of one run.  ``rebalance`` lets AQE split a snapshot
         holding a large share of the rows over several tasks and files, and
         pack small snapshots together."""
+        if self.buckets is not None:
+            name = self._bucketed(table)
+            bucket = F.pmod(F.hash("general_id"), F.lit(self.buckets))  # Spark's own rule: one file per bucket
+            (df.withColumn("load_id", F.lit(load_id)).withColumn("_bucket", bucket)
+             .hint("rebalance", "snapshot_id", "_bucket")
+             .select(*self.spark.table(name).columns).write.insertInto(name))
+            return
         (df.withColumn("load_id", F.lit(load_id))
          .hint("rebalance", "snapshot_id")
          .write.mode("append").partitionBy("snapshot_id", "load_id")

@@ -57,10 +57,21 @@ def new_work_folder(spark: SparkSession, prefix: str) -> str:
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """A path as Hadoop sees it, and the file system that holds it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder, files = _file_system(spark, path)
+    return files.exists(folder)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder that the calling run created itself."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    folder, files = _file_system(spark, path)
+    files.delete(folder, True)
 
 
 def run_together(jobs: list[Callable[[], object]], threads: int = 6) -> None:
