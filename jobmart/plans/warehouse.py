@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 
 from jobmart import schema as S
 from jobmart.plans.star import Star
-from jobmart.session import folder_exists, remove_folder, run_together
+from jobmart.session import folder_exists, remove_folder, run_together, spread
 
 _LOAD = T.StructField("load_id", T.StringType(), True)
 # Separator of the (snapshot_id, load_id) partition key; never part of either.
@@ -236,7 +236,7 @@ class Warehouse:
         cols = [*S.CATALOG_COLUMNS, "load_id"]
         if "load_id" not in rows.columns:
             rows = rows.withColumn("load_id", F.lit(None).cast("string"))
-        (rows.select(*cols).coalesce(1).write.mode("append")
+        (spread(rows.select(*cols), "snapshot_id").write.mode("append")
          .partitionBy(*self.PARTITIONS["dim_snapshot"]).parquet(self.path("dim_snapshot")))
 
     # -- removing ------------------------------------------------------------

@@ -1,7 +1,8 @@
 """Zipped CSV deliveries, decoded on the executors.
 
 A zip archive cannot be split, so the unit of parallelism is the archive:
-the listing of archive paths is range-partitioned to one path per task and
+the listing of archive paths is dealt over the tasks of a shuffle, since
+thousands of small archives would cost more in tasks than in decoding, and
 ``mapInArrow`` streams each archive's single CSV entry through Arrow's
 incremental CSV reader.  Memory per task is one CSV block, never the whole
 archive, and rows are numbered as they are decoded (``_row``, 1-based file
@@ -11,8 +12,7 @@ An archive that is corrupt, truncated, or holds zero or several entries
 yields one row with ``error`` set and every other field null, so only its
 snapshot fails.
 
-Unzipped deliveries (``<snapshot>_<kind>.csv``) decode the same way, one
-file per task: each file binds columns by its own header and numbers its own
+Unzipped deliveries (``<snapshot>_<kind>.csv``) decode the same way: each file binds columns by its own header and numbers its own
 rows, which Spark's CSV source does not (it binds later files by position).
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from jobmart import schema as S
 from jobmart.functions.snapshots import base_name
+from jobmart.session import spread
 from jobmart.sources.deliveries import Deliveries, read_companies, read_postings, read_skills
 
 # CSV columns read from each kind of archive (file casing), by header name.
@@ -167,10 +168,9 @@ def ship_to_workers() -> None:
 def scan_zip_csv(archives: DataFrame, columns: list[str], delimiter: str = ",",
                  required: list[str] = (), any_case: bool = False) -> DataFrame:
     """Decoded rows of every archive listed in ``archives`` (columns
-    ``path``, ``snapshot_id``), one archive per task."""
+    ``path``, ``snapshot_id``), each archive within one task."""
     ship_to_workers()
-    n = max(archives.count(), 1)
-    paths = archives.select("path", "snapshot_id").repartitionByRange(n, "path")
+    paths = spread(archives.select("path", "snapshot_id"), "path")
     cols = list(columns)
 
     def decode(batches):
@@ -225,7 +225,7 @@ def scan_headers(archives: DataFrame) -> DataFrame:
                     ("snapshot_id", pa.string()), ("kind", pa.string()), ("path", pa.string()),
                     ("n_entries", pa.int32()), ("header", pa.list_(pa.string())), ("error", pa.string())]))
 
-    return archives.select("snapshot_id", "kind", "path").repartition("path").mapInArrow(read, HEADER_SCHEMA)
+    return spread(archives.select("snapshot_id", "kind", "path"), "path").mapInArrow(read, HEADER_SCHEMA)
 
 
 def decode_kinds(archives: DataFrame) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from jobmart.plans.ingest import SnapshotError, ingest_directory, ingest_snapsho
 from jobmart.plans.sync import sync, totals, with_totals
 from jobmart.plans.warehouse import Warehouse
 from jobmart.sources.deliveries import Deliveries
-from jobmart.sources.zipcsv import scan_deliveries, scan_zip_csv
+from jobmart.sources.zipcsv import scan_deliveries, scan_headers, scan_zip_csv
 from jobmart.streaming.incremental import LISTING_SCHEMA, start_incremental_ingest
 
 S1, S2, S10 = "ITQ1_2025_1", "ITQ1_2025_2", "ITQ1_2025_10"
@@ -199,6 +199,16 @@ def test_zip_scan_keeps_text_and_reports_bad_archives(spark, tmp_path):
     assert all(r.general_id is None for r in rows if r.error is not None)
 
 
+def test_many_small_archives_share_the_tasks_of_a_shuffle(spark, tmp_path):
+    paths = [(str(tmp_path / f"ITQ{k}_2026_1_postings_raw.zip"), f"ITQ{k}_2026_1", "postings_raw") for k in range(40)]
+    for path, _, _ in paths:
+        make_zip(path, [("a.csv", CSV)])
+    arch = spark.createDataFrame(paths, "path string, snapshot_id string, kind string")
+    for rows, n in [(scan_zip_csv(arch, ["general_id"]), 80), (scan_headers(arch), 40)]:
+        tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == n and 4 <= len(tasks) <= 8
+
+
 def test_zip_deliveries_ingest(spark, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
