@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from jobmart.llm.tables import read_table
 from jobmart.llm.words import blocks
+from jobmart.session import without_estimate
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE = KINDS[:4]
@@ -144,8 +145,8 @@ def trusted_patterns(docs: DataFrame, most: int = MOST_BROADCAST) -> Patterns:
         if number == before:
             break
         marked = edges.join(trusted, "pattern").select("value").distinct().withColumn("marked", F.lit(True))
-        edges = edges.join(marked, "value", "left").select(
-            "pattern", "value", (F.col("seed") | F.col("marked").isNotNull()).alias("seed")).checkpoint()
+        edges = without_estimate(edges.join(marked, "value", "left").select(
+            "pattern", "value", (F.col("seed") | F.col("marked").isNotNull()).alias("seed")).checkpoint())
     return trusted if number > most else {r["pattern"] for r in trusted.collect()}
 
 

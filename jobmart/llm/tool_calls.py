@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.session import without_estimate
+
 _TYPES = {"string": str, "boolean": bool, "integer": int, "number": (int, float), "object": dict, "array": list,
           "null": type(None)}
 
@@ -91,9 +93,9 @@ def call_levels(calls: DataFrame) -> DataFrame:
     while reach <= longest and not steps.where("after is not null").isEmpty():
         back = steps.select("conv_id", F.col("call_id").alias("after"), F.col("after").alias("next"),
                             F.col("level").alias("more"))
-        steps = steps.join(back, ["conv_id", "after"], "left").select(
+        steps = without_estimate(steps.join(back, ["conv_id", "after"], "left").select(
             "conv_id", "call_id", F.col("next").alias("after"),
-            (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")).checkpoint()
+            (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")).checkpoint())
         reach *= 2
     return steps.select("conv_id", "call_id", F.when(F.col("after").isNull(), F.col("level")).alias("level"))
 

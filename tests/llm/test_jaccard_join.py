@@ -92,3 +92,12 @@ def test_groups_with_repeated_ids_keep_one_text_each(spark, make_docs):
 def test_long_chain_is_one_component(spark):
     edges = spark.range(1, 300).selectExpr("id as a", "id - 1 as b")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(k, 0) for k in range(300)}
+
+
+def test_size_estimate_does_not_grow_with_the_rounds(spark, capsys):
+    estimates = []
+    for length in (20, 300):
+        edges = spark.range(1, length).selectExpr("id as a", "id - 1 as b")
+        connected_components(edges).explain("cost")
+        estimates.append(re.search("sizeInBytes=([^,)]+)", capsys.readouterr().out)[1])
+    assert estimates[0] == estimates[1]
